@@ -42,8 +42,12 @@ def _norm(v, float_digits: int):
         return ("ts", v.isoformat())
     if isinstance(v, dt.date):
         return ("date", v.isoformat())
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
-        return ("map", tuple((k, _norm(x, float_digits)) for k, x in v.items()))
+        # Collected maps arrive in hash order, so entries compare as a set.
+        return ("map", tuple(sorted(((k, _norm(x, float_digits)) for k, x in v.items()),
+                                    key=repr)))
     if isinstance(v, (list, tuple)):
         return ("list", tuple(_norm(x, float_digits) for x in v))
     return v
