@@ -60,6 +60,7 @@ def typed_measures(sales: DataFrame) -> DataFrame:
 
 def enrich(tables: SalesTables, basis: str = "calendar", calendar_weeks: DataFrame | None = None,
            extra_calendar: tuple[str, ...] = (),
+           store_columns: tuple[str, ...] = ("channel",),
            max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """Every sale with typed measures, year, ISO week, product hierarchy and channel.
 
@@ -72,7 +73,7 @@ def enrich(tables: SalesTables, basis: str = "calendar", calendar_weeks: DataFra
         "saleId", "net_sales", "sales_units", "dateId", "productId", "storeId", "loadTs")
     out = join_calendar(sales, cal, basis, extra_calendar, max_broadcast_rows)
     out = join_product(out, tables.product, max_broadcast_rows=max_broadcast_rows)
-    out = join_store(out, tables.store, columns=("channel",),
+    out = join_store(out, tables.store, columns=store_columns,
                      max_broadcast_rows=max_broadcast_rows)
     return out
 

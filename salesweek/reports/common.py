@@ -14,8 +14,12 @@ def load(spark: SparkSession, folder: str) -> SalesTables:
 
 
 def enriched_and_calendar(spark: SparkSession, folder: str, basis: str = "calendar",
-                          extra_calendar: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+                          extra_calendar: tuple[str, ...] = (),
+                          store_columns: tuple[str, ...] = ("channel",),
+                          ) -> tuple[DataFrame, DataFrame]:
     """The enriched fact and the completed calendar it was joined to."""
     tables = load(spark, folder)
     cal = complete_calendar(tables.calendar)
-    return enrich(tables, basis, calendar_weeks=cal, extra_calendar=extra_calendar), cal
+    enriched = enrich(tables, basis, calendar_weeks=cal, extra_calendar=extra_calendar,
+                      store_columns=store_columns)
+    return enriched, cal
