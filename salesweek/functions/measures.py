@@ -19,8 +19,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A number: optional sign, digits, optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# A number: optional sign, digits, optional fraction, optional exponent,
+# with optional white space around it.
+NUMBER_PATTERN = r"^\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
 
 # Leading or trailing white space, Unicode-aware.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
@@ -41,19 +42,22 @@ def trim_ws(c) -> Column:
 
 
 def is_number(c) -> Column:
-    """True when the trimmed text reads as a number; null for null input."""
-    return trim_ws(c).rlike(NUMBER_PATTERN)
+    """True when the text, white space aside, reads as a number; null for null input."""
+    return _col(c).rlike(NUMBER_PATTERN)
 
 
+# Spark's cast from text to a number ignores surrounding white space, so the
+# text is cast as delivered once the pattern has accepted it.
+
 def amount(c) -> Column:
     """Lenient amount: decimal(18,2) rounded half up, null when unreadable."""
-    t = trim_ws(c)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(AMOUNT_TYPE))
+    col = _col(c)
+    return F.when(col.rlike(NUMBER_PATTERN), col.try_cast(AMOUNT_TYPE))
 
 
 def _units_decimal(c) -> Column:
-    t = trim_ws(c)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(_UNITS_PARSE_TYPE))
+    col = _col(c)
+    return F.when(col.rlike(NUMBER_PATTERN), col.try_cast(_UNITS_PARSE_TYPE))
 
 
 def units(c) -> Column:
