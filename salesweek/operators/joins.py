@@ -3,12 +3,21 @@
 A dimension is broadcast only after checking that it holds at most
 ``max_broadcast_rows`` rows.  The check reads at most that many rows plus
 one (``limit`` then ``count``), so it stays cheap even when the dimension
-is large.  Beyond the bound the join is left to Spark's shuffle joins, where
-adaptive execution splits skewed partitions of the fact (one product may
-hold a large share of all sales).
+is large.  The broadcast keeps the fact where it is: no shuffle of the fact
+happens before its first partial aggregation.
 
-The broadcast keeps the fact where it is: no shuffle of the fact happens
-before its first partial aggregation.
+Beyond the bound the dimension is joined with a shuffle, and hot keys are
+split off first.  One product may hold a third of all sales; in a plain
+shuffle join all its rows would meet in one task.  Instead:
+
+* rows with a null key match nothing and skip the join;
+* keys holding at least ``hot_share`` of the rows are found with an exact
+  count per key (pre-aggregated on the map side).  There are at most
+  ``1 / hot_share`` of them, so their dimension rows are broadcast and the
+  hot rows join where they are;
+* every other row takes the shuffle join, where no key holds more than
+  ``hot_share`` of the rows (and adaptive execution still splits any
+  partition that grows too large).
 """
 
 from __future__ import annotations
@@ -19,6 +28,8 @@ from pyspark.sql import functions as F
 # About 250k dimension rows of a few short strings stay well under 100 MB
 # once broadcast.
 DEFAULT_MAX_BROADCAST_ROWS = 250_000
+# Keys with at least this share of the fact's rows are joined by broadcast.
+DEFAULT_HOT_SHARE = 0.001
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
@@ -31,16 +42,49 @@ def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
+def hot_keys(fact: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE) -> DataFrame:
+    """Non-null values of ``key`` holding at least ``share`` of the fact's rows.
+
+    At most ``1 / share`` values can qualify, so the result is safe to broadcast.
+    """
+    counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return counts.where(F.col("n") >= F.lit(share * total)).select(F.col(key).alias("__hot"))
+
+
+def _attach(fact: DataFrame, side: DataFrame, fact_key: str) -> DataFrame:
+    return fact.join(side, fact[fact_key] == side["__dim_key"], "left").drop("__dim_key")
+
+
+def skew_split_join(fact: DataFrame, dim: DataFrame, fact_key: str,
+                    hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
+    """Left join to a large dimension (key column ``__dim_key``), hot keys split off."""
+    hot = F.broadcast(hot_keys(fact, fact_key, hot_share))
+    hot_dim = F.broadcast(dim.join(hot, dim["__dim_key"] == hot["__hot"], "left_semi"))
+    keyed = fact.where(F.col(fact_key).isNotNull())
+    hot_rows = keyed.join(hot, keyed[fact_key] == hot["__hot"], "left_semi")
+    cold_rows = keyed.join(hot, keyed[fact_key] == hot["__hot"], "left_anti")
+    nulls = fact.where(F.col(fact_key).isNull())
+    dim_columns = [c for c in dim.columns if c != "__dim_key"]
+    unmatched = nulls.select("*", *[F.lit(None).cast(dim.schema[c].dataType).alias(c)
+                                    for c in dim_columns])
+    return (_attach(hot_rows, hot_dim, fact_key)
+            .unionByName(_attach(cold_rows, dim, fact_key))
+            .unionByName(unmatched))
+
+
 def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
     """Left join keeping every fact row; the dimension's key column is dropped.
 
     Keys compare exactly (no trimming, case kept).  A dimension key that
     occurs twice would multiply fact rows, so dimension keys must be unique.
     """
-    side = sized_broadcast(dim, max_broadcast_rows).withColumnRenamed(dim_key, "__dim_key")
-    return (fact.join(side, fact[fact_key] == side["__dim_key"], "left")
-            .drop("__dim_key"))
+    side = dim.withColumnRenamed(dim_key, "__dim_key")
+    if fits_broadcast(side, max_broadcast_rows):
+        return _attach(fact, F.broadcast(side), fact_key)
+    return skew_split_join(fact, side, fact_key, hot_share)
 
 
 def match_flag(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, flag: str,
