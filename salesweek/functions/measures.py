@@ -61,8 +61,14 @@ def _units_decimal(c) -> Column:
 
 
 def units(c) -> Column:
-    """Lenient units: int truncated toward zero, null when unreadable or too large."""
-    return _units_decimal(c).try_cast("int")
+    """Lenient units: int truncated toward zero, null when unreadable or too large.
+
+    Plain whole numbers (nearly every row) take a direct int cast; only
+    fractions and exponents go through the wide decimal parse.
+    """
+    col = _col(c)
+    return F.when(col.rlike(NUMBER_PATTERN),
+                  F.coalesce(col.try_cast("int"), col.try_cast(_UNITS_PARSE_TYPE).try_cast("int")))
 
 
 def amount_is_bad(c) -> Column:
@@ -74,8 +80,10 @@ def amount_is_bad(c) -> Column:
 def units_is_bad(c) -> Column:
     """True for non-null text that is not a whole number in int range."""
     col = _col(c)
-    d = _units_decimal(col)
-    whole = d.isNotNull() & (d == F.floor(d)) & d.try_cast("int").isNotNull()
+    d = col.try_cast(_UNITS_PARSE_TYPE)
+    whole = col.rlike(NUMBER_PATTERN) & (
+        col.try_cast("int").isNotNull()
+        | (d.isNotNull() & (d == F.floor(d)) & d.try_cast("int").isNotNull()))
     return col.isNotNull() & ~F.coalesce(whole, F.lit(False))
 
 

@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 
 from salesweek.functions.measures import amount, units
 from salesweek.operators.calendar import complete_calendar
-from salesweek.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, lookup_join
+from salesweek.operators.joins import (
+    DEFAULT_MAX_BROADCAST_ROWS,
+    fits_broadcast_all,
+    lookup_join,
+)
 from salesweek.sources.tables import SalesTables
 
 SERIES_COLUMNS = ("division", "gender", "category", "channel", "year")
@@ -23,7 +27,8 @@ WEEKLY_KEY = SERIES_COLUMNS + ("week",)
 
 def join_calendar(sales: DataFrame, calendar_weeks: DataFrame, basis: str = "calendar",
                   extra: tuple[str, ...] = (),
-                  max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                  max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                  small: bool | None = None) -> DataFrame:
     """Attach ``year`` and ISO ``week`` of the sale day (``dateId = datekey``).
 
     ``basis='calendar'`` takes the calendar year, so 31 December can carry
@@ -33,23 +38,25 @@ def join_calendar(sales: DataFrame, calendar_weeks: DataFrame, basis: str = "cal
     year_col = "datecalendaryear" if basis == "calendar" else "iso_year"
     cal = calendar_weeks.select(
         "datekey", F.col(year_col).alias("year"), "week", *extra)
-    return lookup_join(sales, cal, "dateId", "datekey", max_broadcast_rows)
+    return lookup_join(sales, cal, "dateId", "datekey", max_broadcast_rows, small=small)
 
 
 def join_product(sales: DataFrame, product: DataFrame,
                  columns: tuple[str, ...] = ("division", "gender", "category"),
-                 max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                 max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                 small: bool | None = None) -> DataFrame:
     """Attach the product hierarchy by exact ``productId = productid``."""
     return lookup_join(sales, product.select("productid", *columns), "productId", "productid",
-                       max_broadcast_rows)
+                       max_broadcast_rows, small=small)
 
 
 def join_store(sales: DataFrame, store: DataFrame,
                columns: tuple[str, ...] = ("channel", "country"),
-               max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+               max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+               small: bool | None = None) -> DataFrame:
     """Attach the store's channel and country by exact ``storeId = storeid``."""
     return lookup_join(sales, store.select("storeid", *columns), "storeId", "storeid",
-                       max_broadcast_rows)
+                       max_broadcast_rows, small=small)
 
 
 def typed_measures(sales: DataFrame) -> DataFrame:
@@ -69,12 +76,18 @@ def enrich(tables: SalesTables, basis: str = "calendar", calendar_weeks: DataFra
     ``productId``, ``storeId``.  The row count equals the fact's.
     """
     cal = calendar_weeks if calendar_weeks is not None else complete_calendar(tables.calendar)
+    # One job checks all three dimensions (the completed calendar has the
+    # delivered calendar's rows).
+    small = fits_broadcast_all({"calendar": tables.calendar, "product": tables.product,
+                                "store": tables.store}, max_broadcast_rows)
     sales = typed_measures(tables.sales).select(
         "saleId", "net_sales", "sales_units", "dateId", "productId", "storeId", "loadTs")
-    out = join_calendar(sales, cal, basis, extra_calendar, max_broadcast_rows)
-    out = join_product(out, tables.product, max_broadcast_rows=max_broadcast_rows)
+    out = join_calendar(sales, cal, basis, extra_calendar, max_broadcast_rows,
+                        small=small["calendar"])
+    out = join_product(out, tables.product, max_broadcast_rows=max_broadcast_rows,
+                       small=small["product"])
     out = join_store(out, tables.store, columns=store_columns,
-                     max_broadcast_rows=max_broadcast_rows)
+                     max_broadcast_rows=max_broadcast_rows, small=small["store"])
     return out
 
 

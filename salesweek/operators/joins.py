@@ -22,6 +22,8 @@ shuffle join all its rows would meet in one task.  Instead:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +39,17 @@ def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) ->
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def fits_broadcast_all(dfs: dict[str, DataFrame],
+                       max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> dict[str, bool]:
+    """:func:`fits_broadcast` for several DataFrames in one Spark job."""
+    if not dfs:
+        return {}
+    parts = [df.limit(max_rows + 1).select(F.lit(name).alias("__t")) for name, df in dfs.items()]
+    counts = {r["__t"]: r["n"] for r in reduce(DataFrame.unionByName, parts)
+              .groupBy("__t").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {name: counts.get(name, 0) <= max_rows for name in dfs}
+
+
 def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when its row count is within ``max_rows``, else ``df``."""
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
@@ -75,21 +88,27 @@ def skew_split_join(fact: DataFrame, dim: DataFrame, fact_key: str,
 
 def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                 max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-                hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
+                hot_share: float = DEFAULT_HOT_SHARE, small: bool | None = None) -> DataFrame:
     """Left join keeping every fact row; the dimension's key column is dropped.
 
     Keys compare exactly (no trimming, case kept).  A dimension key that
     occurs twice would multiply fact rows, so dimension keys must be unique.
+    ``small`` passes the outcome of a size check already made (for example
+    by :func:`fits_broadcast_all` on the dimension's source table).
     """
     side = dim.withColumnRenamed(dim_key, "__dim_key")
-    if fits_broadcast(side, max_broadcast_rows):
+    if small is None:
+        small = fits_broadcast(side, max_broadcast_rows)
+    if small:
         return _attach(fact, F.broadcast(side), fact_key)
     return skew_split_join(fact, side, fact_key, hot_share)
 
 
 def match_flag(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, flag: str,
-               max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+               max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+               small: bool | None = None) -> DataFrame:
     """Add boolean ``flag``: true when ``fact_key`` matches a row of ``dim``."""
     keys = dim.select(F.col(dim_key).alias("__dim_key"), F.lit(True).alias(flag))
-    return lookup_join(fact, keys, fact_key, "__dim_key", max_broadcast_rows).withColumn(
+    return lookup_join(fact, keys, fact_key, "__dim_key", max_broadcast_rows,
+                       small=small).withColumn(
         flag, F.coalesce(F.col(flag), F.lit(False)))

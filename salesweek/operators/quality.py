@@ -13,16 +13,20 @@ from pyspark.sql import functions as F
 
 from salesweek.functions.measures import amount_is_bad, units_is_bad
 from salesweek.functions.time import utc_date
-from salesweek.operators.joins import match_flag, sized_broadcast
+from salesweek.operators.joins import fits_broadcast_all, match_flag, sized_broadcast
 from salesweek.plans.ingest import SALES_COLUMNS
 from salesweek.sources.tables import SalesTables
 
 
 def with_match_flags(tables: SalesTables) -> DataFrame:
     """The fact with ``has_product``, ``has_store`` and ``has_date`` flags."""
-    out = match_flag(tables.sales, tables.product, "productId", "productid", "has_product")
-    out = match_flag(out, tables.store, "storeId", "storeid", "has_store")
-    return match_flag(out, tables.calendar, "dateId", "datekey", "has_date")
+    small = fits_broadcast_all({"calendar": tables.calendar, "product": tables.product,
+                                "store": tables.store})
+    out = match_flag(tables.sales, tables.product, "productId", "productid", "has_product",
+                     small=small["product"])
+    out = match_flag(out, tables.store, "storeId", "storeid", "has_store", small=small["store"])
+    return match_flag(out, tables.calendar, "dateId", "datekey", "has_date",
+                      small=small["calendar"])
 
 
 def unmatched_sales(tables: SalesTables) -> DataFrame:
