@@ -16,6 +16,9 @@ from salesweek.operators.enrich import SERIES_COLUMNS, WEEKLY_KEY
 from salesweek.operators.weekly import weekly_totals
 
 _ATTRS = SERIES_COLUMNS[:4]
+# Weekly and yearly money sums: a decimal(18,2) amount summed gives decimal(28,2);
+# sums of those sums are cast back, which holds any realistic total.
+MONEY = "decimal(28,2)"
 
 
 def _series_window(order: str = "week"):
@@ -26,7 +29,7 @@ def rolling_weeks(dense: DataFrame, weeks: int = 4) -> DataFrame:
     """Moving totals over the last ``weeks`` week numbers of the same series and year."""
     w = _series_window().rangeBetween(-(weeks - 1), 0)
     return dense.select(*WEEKLY_KEY,
-                        F.sum("weekly_sales").over(w).alias("rolling_net"),
+                        F.sum("weekly_sales").over(w).cast(MONEY).alias("rolling_net"),
                         F.sum("weekly_units").over(w).alias("rolling_units"))
 
 
@@ -34,7 +37,7 @@ def year_to_date(dense: DataFrame) -> DataFrame:
     """Running totals from the year's first week to each week."""
     w = _series_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return dense.select(*WEEKLY_KEY,
-                        F.sum("weekly_sales").over(w).alias("ytd_net"),
+                        F.sum("weekly_sales").over(w).cast(MONEY).alias("ytd_net"),
                         F.sum("weekly_units").over(w).alias("ytd_units"))
 
 
@@ -68,7 +71,7 @@ def best_week(dense: DataFrame) -> DataFrame:
     """Each series' week with the largest net sales (smallest week on ties)."""
     best = F.max(F.struct(F.col("weekly_sales").alias("net"), (-F.col("week")).alias("neg_week")))
     return (dense.groupBy(*SERIES_COLUMNS)
-            .agg(best.alias("b"), F.sum("weekly_sales").alias("year_net"))
+            .agg(best.alias("b"), F.sum("weekly_sales").cast(MONEY).alias("year_net"))
             .select(*SERIES_COLUMNS, (-F.col("b.neg_week")).alias("best_week"),
                     F.col("b.net").alias("best_net"), "year_net"))
 
@@ -162,7 +165,8 @@ def hierarchy_rollup(enriched: DataFrame) -> DataFrame:
          ["year", "week", "division"],
          ["year", "week"]],
         "year", "week", "division", "gender", "category",
-    ).agg(F.sum("s").alias("weekly_sales"), F.sum("u").cast("bigint").alias("weekly_units"),
+    ).agg(F.sum("s").cast(MONEY).alias("weekly_sales"),
+          F.sum("u").cast("bigint").alias("weekly_units"),
           F.grouping_id().alias("gid"))
     level = (F.when(F.col("gid") == 0, 3).when(F.col("gid") == 1, 2)
              .when(F.col("gid") == 3, 1).otherwise(0))
@@ -178,7 +182,7 @@ def division_channel_cube(enriched: DataFrame) -> DataFrame:
     cubed = fine.groupingSets(
         [["year", "division", "channel"], ["year", "division"], ["year", "channel"], ["year"]],
         "year", "division", "channel",
-    ).agg(F.sum("s").alias("net_sales"), F.sum("u").cast("bigint").alias("units"),
+    ).agg(F.sum("s").cast(MONEY).alias("net_sales"), F.sum("u").cast("bigint").alias("units"),
           F.grouping_id().cast("int").alias("grouping_id"))
     return cubed.select("year", "grouping_id", "division", "channel", "net_sales", "units")
 

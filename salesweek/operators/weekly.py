@@ -120,6 +120,7 @@ def pivot_weeks(weekly: DataFrame, calendar_weeks: DataFrame, measure: str,
     framed = with_year_weeks(wide, calendar_weeks, basis)
     value_type = weekly.schema[measure].dataType
     cols = [F.when(F.array_contains("weeks", n),
-                   F.coalesce(F.col(str(n)), F.lit(0).cast(value_type))).alias(f"w{n}")
+                   F.coalesce(F.col(str(n)).cast(value_type), F.lit(0).cast(value_type)))
+            .alias(f"w{n}")
             for n in week_numbers]
     return framed.select(*series, *cols)
