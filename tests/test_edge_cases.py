@@ -223,3 +223,24 @@ def test_layouts_hold_the_same_numbers(spark):
         twin = nested[(d["division"].upper(), d["channel"].upper())]
         assert {k: Decimal(str(v)) for k, v in net.items()} == dict(_week_values(twin))
         assert {k: Decimal(v) for k, v in units_map.items()} == dict(_week_values(twin, 1))
+
+
+def test_both_layouts_from_one_read(spark, scratch_dir):
+    from salesweek.plans.extract import run_extract_both
+    from salesweek.sources.json import read_json_lines
+    from salesweek.sources.schemas import ENCODED_DOCUMENT_SCHEMA
+
+    t = tables(spark, [("1", "10.00", "2", "409", dt.date(2018, 1, 10), P1),
+                       ("2", "5.25", "1", "410", dt.date(2018, 3, 10), P2)])
+    paths = {}
+    for name, df in (("calendar", t.calendar), ("product", t.product), ("sales", t.sales),
+                     ("store", t.store)):
+        paths[name] = os.path.join(scratch_dir, name)
+        df.write.parquet(paths[name])
+    out = os.path.join(scratch_dir, "both")
+    run_extract_both(spark, output=out, **paths)
+    nested = read_json_lines(spark, f"{out}/nested", DOCUMENT_SCHEMA).collect()
+    encoded = read_json_lines(spark, f"{out}/encoded", ENCODED_DOCUMENT_SCHEMA).collect()
+    assert len(nested) == len(encoded) == 2
+    assert {d["uniqueKey"] for d in nested} == {"RY18_DIGITAL_APPAREL_KIDS_CRICKET",
+                                                "RY18_STORE_FOOTWEAR_MENS_COLLECTIONS"}
