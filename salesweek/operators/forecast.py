@@ -74,20 +74,26 @@ def seasonal_demand_forecast(dense: DataFrame, target_year: int, first_week: int
     is_target = (F.col("year") == target_year) & F.col("week").between(first_week, last_week)
     history = dense.where((F.col("year") < target_year)
                           | ((F.col("year") == target_year) & (F.col("week") < first_week)))
+    # Sums stay integers and every average is one division, or a sum taken
+    # in sorted order, so the forecast does not depend on partitioning.
     level = (history.where(F.col("year") == target_year)
              .groupBy(*SERIES_COLUMNS)
-             .agg(F.avg(F.col("weekly_units").cast("double")).alias("level")))
+             .agg((F.sum("weekly_units").cast("double") / F.count(F.lit(1))).alias("level")))
     totals = (history.where(F.col("year") < target_year)
-              .groupBy("year", "week").agg(F.sum("weekly_units").cast("double").alias("t")))
+              .groupBy("year", "week").agg(F.sum("weekly_units").alias("t")))
     base = (totals.where(F.col("week") < first_week)
-            .groupBy("year").agg(F.avg("t").alias("base")))
-    index = (totals.join(base, "year")
-             .where(F.col("base") > 0)
-             .groupBy("week").agg(F.avg(F.col("t") / F.col("base")).alias("index")))
+            .groupBy("year").agg((F.sum("t").cast("double") / F.count(F.lit(1))).alias("base")))
+    ratios = (totals.join(base, "year")
+              .where(F.col("base") > 0)
+              .groupBy("week").agg(F.array_sort(F.collect_list(
+                  F.col("t").cast("double") / F.col("base"))).alias("r")))
+    index = ratios.select("week", (F.aggregate("r", F.lit(0.0), lambda acc, x: acc + x)
+                                   / F.size("r")).alias("index"))
     targets = dense.where(is_target).select(*WEEKLY_KEY)
     joined = (targets.join(level, [targets[c].eqNullSafe(level[c]) for c in SERIES_COLUMNS],
                            "left")
               .select(*[targets[c] for c in WEEKLY_KEY], level["level"]))
+    # The index holds one row per week number (at most 53), whatever the data size.
     with_index = joined.join(F.broadcast(index), "week", "left")
     prediction = F.greatest(F.lit(0.0), F.coalesce(F.col("level"), F.lit(0.0))
                             * F.coalesce(F.col("index"), F.lit(1.0)))
