@@ -8,7 +8,7 @@ year, channel, division, gender and category; ``dataRows`` an array of
 ``{rowId, dataRow}`` structs whose ``dataRow`` maps ``W<n>`` to the week's
 true sum, in ascending week order, zero for unsold weeks.
 
-``encoded`` (as the original extract wrote it): attributes as delivered,
+``encoded`` (the legacy layout): attributes as delivered,
 ``key`` of division, gender, category, channel and year, the year as text,
 and each ``{rowId, dataRow}`` serialised to JSON text with ``dataRow``
 itself JSON text.
@@ -88,7 +88,7 @@ def nested_documents(enriched: DataFrame, calendar_weeks: DataFrame,
 
 def encoded_documents(enriched: DataFrame, calendar_weeks: DataFrame,
                       basis: str = "calendar") -> DataFrame:
-    """Documents in the original extract's layout, one row per dated series."""
+    """Documents in the legacy layout, one row per dated series."""
     framed = series_maps(enriched, calendar_weeks, basis, upper=False)
 
     def labelled(label: str, field: str, value_type: str) -> Column:

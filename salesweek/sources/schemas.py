@@ -66,7 +66,7 @@ DOCUMENT_SCHEMA = T.StructType([
     ]))),
 ])
 
-# The document layout the original extract wrote: coded key, source-case
+# The legacy document layout: coded key, source-case
 # attributes, the year as text, and each series as JSON text.
 ENCODED_DOCUMENT_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()),

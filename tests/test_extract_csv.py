@@ -1,5 +1,5 @@
 """The whole extract from CSV files to JSON documents, on generated files shaped like the
-original sample: three series, all sales in the first days of 2018, text with leading zeros,
+small delivery: three series, all sales in the first days of 2018, text with leading zeros,
 padding and CRLF line ends (all rows made up for the test)."""
 
 import datetime as dt
