@@ -11,6 +11,11 @@ Layout below the output folder, every part keyed by the run number:
 * ``documents/run=<n>`` the rebuilt documents of the series run n touched;
 * ``marks/run=<n>``     one row with the run's cutoff: the commit, written last.
 
+Every ``snapshot_every``-th run writes the full current totals and
+documents instead of only the touched ones and flags its mark as a
+snapshot; readers start from the latest committed snapshot, so what a run
+reads stays bounded however long the job has been running.
+
 A run that stops part-way leaves no mark; the next run takes the same run
 number, overwrites the partial output and commits.  Readers ignore runs
 without a mark, so no row is lost or counted twice.  The current table is
@@ -49,15 +54,16 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def last_commit(spark: SparkSession, output: str) -> tuple[int, dt.datetime | None]:
-    """(last committed run number, its mark); (-1, None) before the first run."""
+def last_commit(spark: SparkSession, output: str) -> tuple[int, dt.datetime | None, int]:
+    """(last committed run, its mark, last committed snapshot run); (-1, None, 0) at first."""
     marks = _read_or_none(spark, _part(output, "marks"))
     if marks is None:
-        return -1, None
-    row = marks.agg(F.max(RUN).alias("run"), F.max("mark").alias("mark")).first()
+        return -1, None, 0
+    row = marks.agg(F.max(RUN).alias("run"), F.max("mark").alias("mark"),
+                    F.max(F.when(F.col("snapshot"), F.col(RUN))).alias("snap")).first()
     if row["run"] is None:
-        return -1, None
-    return int(row["run"]), row["mark"]
+        return -1, None, 0
+    return int(row["run"]), row["mark"], int(row["snap"] or 0)
 
 
 def _latest(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -66,9 +72,10 @@ def _latest(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
             .select(*keys, *[f"v.{c}" for c in values]))
 
 
-def _committed(spark: SparkSession, output: str, name: str, upto: int) -> DataFrame | None:
+def _committed(spark: SparkSession, output: str, name: str, upto: int,
+               since: int = 0) -> DataFrame | None:
     rows = _read_or_none(spark, _part(output, name))
-    return None if rows is None else rows.where(F.col(RUN) <= upto)
+    return None if rows is None else rows.where(F.col(RUN).between(since, upto))
 
 
 def _null_safe(left: str, right: str, cols) -> list:
@@ -81,14 +88,15 @@ def _add(a: str, b: str):
 
 
 def run_increment(spark: SparkSession, tables: SalesTables, output: str, cutoff: dt.datetime,
-                  commit: bool = True) -> int | None:
+                  commit: bool = True, snapshot_every: int = 30) -> int | None:
     """Run once up to ``cutoff``; returns the committed run number, or None with no new rows.
 
     ``commit=False`` stops before the mark is written (as a failed run would).
     """
     assert_calendar_valid(tables.calendar)
-    previous, mark = last_commit(spark, output)
+    previous, mark, snapshot_run = last_commit(spark, output)
     run = previous + 1
+    snapshot = run > 0 and run % snapshot_every == 0
     new_rows = tables.sales.where(F.col("loadTs") <= F.lit(cutoff))
     if mark is not None:
         new_rows = new_rows.where(F.col("loadTs") > F.lit(mark))
@@ -100,7 +108,7 @@ def run_increment(spark: SparkSession, tables: SalesTables, output: str, cutoff:
     if delta.limit(1).count() == 0:
         return None
 
-    earlier_rows = _committed(spark, output, "totals", previous)
+    earlier_rows = _committed(spark, output, "totals", previous, snapshot_run)
     if earlier_rows is None:
         merged = delta
         earlier = None
@@ -112,12 +120,17 @@ def run_increment(spark: SparkSession, tables: SalesTables, output: str, cutoff:
             *[F.col(f"d.{c}").alias(c) for c in WEEKLY_KEY],
             _add("d.weekly_sales", "e.weekly_sales").cast("decimal(28,2)").alias("weekly_sales"),
             _add("d.weekly_units", "e.weekly_units").cast("bigint").alias("weekly_units"))
+    if snapshot and earlier is not None:
+        # Carry every untouched key forward so this run holds the whole state.
+        untouched = earlier.alias("e").join(merged.select(*WEEKLY_KEY).alias("m"),
+                                            _null_safe("e", "m", WEEKLY_KEY), "left_anti")
+        merged = untouched.select(*merged.columns).unionByName(merged)
     totals_path = f"{_part(output, 'totals')}/{RUN}={run}"
     merged.write.mode("overwrite").parquet(totals_path)
     written = spark.read.parquet(totals_path)
 
     current = written
-    if earlier is not None:
+    if earlier is not None and not snapshot:
         touched = written.select(*SERIES_COLUMNS).distinct().alias("t")
         kept = (earlier.alias("e").join(touched, _null_safe("e", "t", SERIES_COLUMNS), "left_semi")
                 .alias("e").join(written.select(*WEEKLY_KEY).alias("w"),
@@ -127,15 +140,16 @@ def run_increment(spark: SparkSession, tables: SalesTables, output: str, cutoff:
         "year_number", "year_key")
     documents.write.mode("overwrite").parquet(f"{_part(output, 'documents')}/{RUN}={run}")
     if commit:
-        (spark.createDataFrame([(run, cutoff)], f"{RUN} int, mark timestamp")
+        (spark.createDataFrame([(run, cutoff, snapshot)],
+                               f"{RUN} int, mark timestamp, snapshot boolean")
          .write.mode("overwrite").parquet(f"{_part(output, 'marks')}/{RUN}={run}"))
     return run
 
 
 def read_upserted(spark: SparkSession, output: str) -> DataFrame:
     """The current documents: latest committed version of each series."""
-    run, _ = last_commit(spark, output)
-    rows = _committed(spark, output, "documents", run)
+    run, _, snapshot_run = last_commit(spark, output)
+    rows = _committed(spark, output, "documents", run, snapshot_run)
     if rows is None:
         raise ValueError(f"no committed run below {output}")
     return _latest(rows, DOCUMENT_KEY).select(*DOCUMENT_COLUMNS)
