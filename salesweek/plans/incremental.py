@@ -26,7 +26,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +33,7 @@ from salesweek.operators.calendar import assert_calendar_valid, complete_calenda
 from salesweek.operators.documents import _nested, upper_attributes
 from salesweek.operators.enrich import SERIES_COLUMNS, WEEKLY_KEY, enrich
 from salesweek.operators.weekly import series_weeks, weekly_totals, with_year_weeks
-from salesweek.sources.tables import SalesTables
+from salesweek.sources.tables import SalesTables, read_parquet_if_exists
 
 RUN = "run"
 DOCUMENT_KEY = ("division", "gender", "category", "channel", "year_key")
@@ -45,18 +44,9 @@ def _part(output: str, name: str) -> str:
     return f"{output.rstrip('/')}/{name}"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err.getCondition() or "") or "Path does not exist" in str(err):
-            return None
-        raise
-
-
 def last_commit(spark: SparkSession, output: str) -> tuple[int, dt.datetime | None, int]:
     """(last committed run, its mark, last committed snapshot run); (-1, None, 0) at first."""
-    marks = _read_or_none(spark, _part(output, "marks"))
+    marks = read_parquet_if_exists(spark, _part(output, "marks"))
     if marks is None:
         return -1, None, 0
     row = marks.agg(F.max(RUN).alias("run"), F.max("mark").alias("mark"),
@@ -74,7 +64,7 @@ def _latest(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 
 def _committed(spark: SparkSession, output: str, name: str, upto: int,
                since: int = 0) -> DataFrame | None:
-    rows = _read_or_none(spark, _part(output, name))
+    rows = read_parquet_if_exists(spark, _part(output, name))
     return None if rows is None else rows.where(F.col(RUN).between(since, upto))
 
 

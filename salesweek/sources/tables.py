@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from salesweek.sources.schemas import (
@@ -36,6 +37,16 @@ def read_parquet(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def read_parquet_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """Parquet at ``path``, or None when nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err.getCondition() or "") or "Path does not exist" in str(err):
+            return None
+        raise
+
+
 def read_tables(spark: SparkSession, folder: str) -> SalesTables:
     """Read ``sales_txn``, ``retail_calendar``, ``product_dim`` and ``store_dim``
     from ``folder``, each stored as ``<name>.parquet``."""
