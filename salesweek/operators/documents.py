@@ -64,7 +64,7 @@ def series_maps(enriched: DataFrame, calendar_weeks: DataFrame, basis: str = "ca
     return with_year_weeks(series_weeks(weekly), calendar_weeks, basis)
 
 
-def _nested(framed: DataFrame) -> DataFrame:
+def nested_from_series(framed: DataFrame) -> DataFrame:
     value_type = "decimal(28,2)"
     data_rows = F.array(
         F.struct(F.lit(NET_LABEL).alias("rowId"), week_map("net", value_type).alias("dataRow")),
@@ -83,7 +83,7 @@ def nested_documents(enriched: DataFrame, calendar_weeks: DataFrame,
                      basis: str = "calendar") -> DataFrame:
     """Documents in the specified layout, one row per upper-cased dated series."""
     framed = series_maps(enriched, calendar_weeks, basis, upper=True)
-    return _nested(framed).drop("year_number")
+    return nested_from_series(framed).drop("year_number")
 
 
 def encoded_documents(enriched: DataFrame, calendar_weeks: DataFrame,
@@ -144,7 +144,7 @@ def reconcile(enriched: DataFrame, calendar_weeks: DataFrame) -> DataFrame:
     sales = dated.groupBy("year").agg(
         F.sum("net_sales").alias("sales_net"),
         F.sum("sales_units").cast("bigint").alias("sales_units"))
-    docs = document_totals(_nested(series_maps(enriched, calendar_weeks, upper=True)))
+    docs = document_totals(nested_from_series(series_maps(enriched, calendar_weeks, upper=True)))
     per_year = docs.groupBy(F.col("year_number").alias("year")).agg(
         F.sum("doc_net").cast("decimal(28,2)").alias("doc_net"),
         F.sum("doc_units").cast("decimal(28,2)").alias("doc_units"),

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesweek.operators.calendar import assert_calendar_valid, complete_calendar
-from salesweek.operators.documents import _nested, upper_attributes
+from salesweek.operators.documents import nested_from_series, upper_attributes
 from salesweek.operators.enrich import SERIES_COLUMNS, WEEKLY_KEY, enrich
 from salesweek.operators.weekly import series_weeks, weekly_totals, with_year_weeks
 from salesweek.sources.tables import SalesTables, read_parquet_if_exists
@@ -126,8 +126,8 @@ def run_increment(spark: SparkSession, tables: SalesTables, output: str, cutoff:
                 .alias("e").join(written.select(*WEEKLY_KEY).alias("w"),
                                  _null_safe("e", "w", WEEKLY_KEY), "left_anti"))
         current = kept.unionByName(written)
-    documents = _nested(with_year_weeks(series_weeks(current), cal)).withColumnRenamed(
-        "year_number", "year_key")
+    framed = with_year_weeks(series_weeks(current), cal)
+    documents = nested_from_series(framed).withColumnRenamed("year_number", "year_key")
     documents.write.mode("overwrite").parquet(f"{_part(output, 'documents')}/{RUN}={run}")
     if commit:
         (spark.createDataFrame([(run, cutoff, snapshot)],
