@@ -145,3 +145,27 @@ def attribute_variants(tables: SalesTables) -> DataFrame:
             .select("attribute", "raw_value", "normal", "dim_rows"))
 
 
+
+
+def restatement_share(enriched: DataFrame, grace_days: int = 7) -> DataFrame:
+    """Per sale week: net sales known ``grace_days`` after the week ended, the final
+    total, and the share that arrived later (needs ``cal_date``).
+
+    A weekly report cut a week after the week closes misses the late rows;
+    ``late_share`` says how much of the final figure they are.
+    """
+    dated = enriched.where(F.col("cal_date").isNotNull())
+    # The ISO week of the sale day ends on the Sunday on or after it
+    # (dayofweek counts Sunday as 1 and Saturday as 7).
+    week_end = F.date_add(F.col("cal_date"), (8 - F.dayofweek("cal_date")) % 7)
+    on_time = utc_date("loadTs") <= F.date_add(week_end, grace_days)
+    zero = F.lit(0).cast("decimal(28,2)")
+    out = dated.groupBy("year", "week").agg(
+        F.coalesce(F.sum(F.when(on_time, F.col("net_sales"))), zero).alias("net_on_time"),
+        F.coalesce(F.sum("net_sales"), zero).alias("net_final"),
+        F.count(F.when(~on_time, 1)).alias("late_lines"),
+        F.count(F.lit(1)).alias("lines"))
+    share = F.when(F.col("net_final") != 0,
+                   (F.col("net_final") - F.col("net_on_time")).cast("double")
+                   / F.col("net_final").cast("double"))
+    return out.withColumn("late_share", share)

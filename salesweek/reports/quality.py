@@ -128,3 +128,25 @@ STORES_WITHOUT_SALES_SQL = oracle("""
 select * from store_dim
 where storeid not in (select storeId from sales_txn where storeId is not null)
 """)
+
+
+def weekly_restatement_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sale week: net sales known a week after the week closed against the final total."""
+    enriched, _ = enriched_and_calendar(spark, folder, extra_calendar=("cal_date",))
+    return q.restatement_share(enriched, 7)
+
+
+WEEKLY_RESTATEMENT_SHARE_SQL = oracle("""
+select year, week, net_on_time, net_final, late_lines, lines,
+       case when net_final <> 0 then (net_final - net_on_time)::double / net_final::double end
+           as late_share
+from (
+    select year, week,
+           coalesce(sum(net_sales) filter (where on_time), 0)::decimal(28,2) as net_on_time,
+           coalesce(sum(net_sales), 0)::decimal(28,2) as net_final,
+           count(*) filter (where not on_time) as late_lines, count(*) as lines
+    from (select *, (loadTs at time zone 'UTC')::date
+                     <= cal_date + (14 - isodow(cal_date))::integer as on_time
+          from enriched where cal_date is not null)
+    group by year, week)
+""")
