@@ -2,7 +2,7 @@
 
     python -m salesweek extract --calendar PATH --product PATH --sales PATH \\
         --store PATH --output PATH [--layout nested|encoded] [--basis calendar|iso] \\
-        [--by-key] [--overwrite] [--format parquet|csv]
+        [--by-key] [--overwrite] [--format parquet|csv] [--strict]
 
 The session comes from ``spark-submit`` (or a local one when run directly).
 """
@@ -27,6 +27,8 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     ext.add_argument("--by-key", action="store_true")
     ext.add_argument("--overwrite", action="store_true")
     ext.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    ext.add_argument("--strict", action="store_true",
+                     help="fail on unreadable amounts or units instead of skipping them")
     ext.add_argument("--cluster", action="store_true", help="use terabyte-scale settings")
     return parser.parse_args(argv)
 
@@ -36,7 +38,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session("salesweek-extract", cluster=args.cluster)
     run_extract(spark, calendar=args.calendar, product=args.product, sales=args.sales,
                 store=args.store, output=args.output, layout=args.layout, basis=args.basis,
-                by_key=args.by_key, overwrite=args.overwrite, input_format=args.format)
+                by_key=args.by_key, overwrite=args.overwrite, input_format=args.format,
+                strict_measures=args.strict)
     return 0
 
 

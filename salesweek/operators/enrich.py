@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesweek.functions.measures import amount, units
+from salesweek.functions.measures import amount, amount_strict, units, units_strict
 from salesweek.operators.calendar import complete_calendar
 from salesweek.operators.joins import (
     DEFAULT_MAX_BROADCAST_ROWS,
@@ -59,8 +59,15 @@ def join_store(sales: DataFrame, store: DataFrame,
                        max_broadcast_rows, small=small)
 
 
-def typed_measures(sales: DataFrame) -> DataFrame:
-    """Add lenient ``net_sales`` decimal(18,2) and ``sales_units`` int."""
+def typed_measures(sales: DataFrame, strict: bool = False) -> DataFrame:
+    """Add ``net_sales`` decimal(18,2) and ``sales_units`` int.
+
+    Lenient typing turns unreadable text into null; ``strict`` fails the job
+    on the first unreadable amount or unit text instead.
+    """
+    if strict:
+        return sales.withColumns({"net_sales": amount_strict("netSales"),
+                                  "sales_units": units_strict("salesUnits")})
     return sales.withColumns({"net_sales": amount("netSales"),
                               "sales_units": units("salesUnits")})
 
@@ -68,7 +75,8 @@ def typed_measures(sales: DataFrame) -> DataFrame:
 def enrich(tables: SalesTables, basis: str = "calendar", calendar_weeks: DataFrame | None = None,
            extra_calendar: tuple[str, ...] = (),
            store_columns: tuple[str, ...] = ("channel",),
-           max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+           max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+           strict_measures: bool = False) -> DataFrame:
     """Every sale with typed measures, year, ISO week, product hierarchy and channel.
 
     Columns: ``saleId, net_sales, sales_units, year, week, division, gender,
@@ -80,7 +88,7 @@ def enrich(tables: SalesTables, basis: str = "calendar", calendar_weeks: DataFra
     # delivered calendar's rows).
     small = fits_broadcast_all({"calendar": tables.calendar, "product": tables.product,
                                 "store": tables.store}, max_broadcast_rows)
-    sales = typed_measures(tables.sales).select(
+    sales = typed_measures(tables.sales, strict_measures).select(
         "saleId", "net_sales", "sales_units", "dateId", "productId", "storeId", "loadTs")
     out = join_calendar(sales, cal, basis, extra_calendar, max_broadcast_rows,
                         small=small["calendar"])

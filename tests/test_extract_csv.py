@@ -112,3 +112,13 @@ def test_extract_by_key_from_csv(spark, csv_inputs, scratch_dir):
     _run(csv_inputs, out, "--by-key")
     folders = sorted(d for d in os.listdir(out) if d.startswith("folder_key="))
     assert len(folders) == 3
+
+
+def test_strict_extract_fails_on_unreadable_measures(spark, csv_inputs, scratch_dir):
+    with open(csv_inputs["sales"], "a") as f:
+        # A made-up sale line whose amount does not read as a number.
+        f.write("999,12,50,1,409,4965,00567228914507\n".replace("12,50", '"12,50"'))
+    lenient = os.path.join(scratch_dir, "lenient")
+    _run(csv_inputs, lenient)
+    with pytest.raises(Exception):
+        _run(csv_inputs, os.path.join(scratch_dir, "strict"), "--strict")
