@@ -47,13 +47,25 @@ def fill_missing_measures(weekly: DataFrame,
                                for c in columns})
 
 
+def by_series(weekly: DataFrame, series: tuple[str, ...] = SERIES_COLUMNS) -> DataFrame:
+    """Hash-partition weekly rows by series into the session's shuffle width.
+
+    The weekly rows are already aggregated, so this is the one shuffle the
+    per-series step needs anyway.  Giving the width explicitly keeps
+    adaptive execution from merging the partitions by their input size:
+    the zero-filled grid that follows is up to 53 times larger.
+    """
+    width = int(weekly.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return weekly.repartition(width, *series)
+
+
 def series_weeks(weekly: DataFrame, series: tuple[str, ...] = SERIES_COLUMNS) -> DataFrame:
     """Gather each dated series' weekly totals into ``by_week``: map<week, struct>.
 
     The map holds at most 53 entries, one per week with sales, so no group
     grows with the fact.
     """
-    return (weekly.where(F.col("year").isNotNull())
+    return (by_series(weekly.where(F.col("year").isNotNull()), series)
             .groupBy(*series)
             .agg(F.map_from_entries(F.collect_list(F.struct(
                 F.col("week"),
@@ -115,7 +127,7 @@ def pivot_weeks(weekly: DataFrame, calendar_weeks: DataFrame, measure: str,
     Spark runs no extra job to discover them.
     """
     week_numbers = list(range(1, max_week + 1))
-    wide = (weekly.where(F.col("year").isNotNull())
+    wide = (by_series(weekly.where(F.col("year").isNotNull()), series)
             .groupBy(*series).pivot("week", week_numbers).agg(F.sum(measure)))
     framed = with_year_weeks(wide, calendar_weeks, basis)
     value_type = weekly.schema[measure].dataType
