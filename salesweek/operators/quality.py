@@ -40,7 +40,8 @@ def unmatched_sales(tables: SalesTables) -> DataFrame:
 
 
 def _never_referenced(dim: DataFrame, dim_key: str, fact: DataFrame, fact_key: str) -> DataFrame:
-    used = fact.where(F.col(fact_key).isNotNull()).select(F.col(fact_key).alias("__used")).distinct()
+    used = (fact.where(F.col(fact_key).isNotNull())
+            .select(F.col(fact_key).alias("__used")).distinct())
     return dim.join(sized_broadcast(used), dim[dim_key] == F.col("__used"), "left_anti")
 
 

@@ -17,7 +17,8 @@ def unmatched_sales(spark: SparkSession, folder: str) -> DataFrame:
 UNMATCHED_SALES_SQL = oracle("""
 select * from (
     select s.*,
-           s.productId is null or s.productId not in (select productid from product_dim) as no_product,
+           s.productId is null
+               or s.productId not in (select productid from product_dim) as no_product,
            s.storeId is null or s.storeId not in (select storeid from store_dim) as no_store,
            s.dateId is null or s.dateId not in (select datekey from retail_calendar) as no_date
     from sales_txn s)
@@ -74,11 +75,13 @@ select count(*) as rows,
            '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?'), false)) as bad_net,
        count(*) filter (where salesUnits is not null and not coalesce(
            regexp_full_match(units_text, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
-           and try_cast(units_text as decimal(38,10)) = trunc(try_cast(units_text as decimal(38,10)))
+           and try_cast(units_text as decimal(38,10))
+               = trunc(try_cast(units_text as decimal(38,10)))
            and try_cast(try_cast(units_text as decimal(38,10)) as integer) is not null, false))
            as bad_units,
        count(*) filter (where productId is not null
-                        and productId not in (select productid from product_dim)) as unknown_product,
+                        and productId not in (select productid from product_dim))
+           as unknown_product,
        count(*) filter (where storeId is not null
                         and storeId not in (select storeid from store_dim)) as unknown_store,
        count(*) filter (where dateId is not null

@@ -122,8 +122,9 @@ def test_demand_forecast_ignores_held_out_values(spark, folder):
     dense = _dense(spark, folder)
     held = (F.col("year") == 2023) & F.col("week").between(27, 52)
     # Replace every held-out value by a made-up one; predictions must not move.
+    made_up = F.lit(999).cast("bigint")
     changed = dense.withColumn("weekly_units",
-                               F.when(held, F.lit(999).cast("bigint")).otherwise(F.col("weekly_units")))
+                               F.when(held, made_up).otherwise(F.col("weekly_units")))
     a = fc.seasonal_demand_forecast(dense, 2023, 27, 52).collect()
     b = fc.seasonal_demand_forecast(changed, 2023, 27, 52).collect()
     assert sorted(map(repr, a)) == sorted(map(repr, b))
