@@ -10,11 +10,11 @@ Beyond the bound the dimension is joined with a shuffle, and hot keys are
 split off first.  One product may hold a third of all sales; in a plain
 shuffle join all its rows would meet in one task.  Instead:
 
-* rows with a null key match nothing and skip the join;
 * keys holding at least ``hot_share`` of the rows are found with an exact
   count per key (pre-aggregated on the map side).  There are at most
   ``1 / hot_share`` of them, so their dimension rows are broadcast and the
-  hot rows join where they are;
+  hot rows join where they are, together with the rows whose key is null
+  (they match nothing and must not meet in one shuffle partition);
 * every other row takes the shuffle join, where no key holds more than
   ``hot_share`` of the rows (and adaptive execution still splits any
   partition that grows too large).
@@ -71,19 +71,19 @@ def _attach(fact: DataFrame, side: DataFrame, fact_key: str) -> DataFrame:
 
 def skew_split_join(fact: DataFrame, dim: DataFrame, fact_key: str,
                     hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
-    """Left join to a large dimension (key column ``__dim_key``), hot keys split off."""
+    """Left join to a large dimension (key column ``__dim_key``), hot keys split off.
+
+    Two branches read the fact: rows with a hot or null key join the hot
+    dimension rows by broadcast (a null key matches nothing there), all
+    other rows take the shuffle join.
+    """
     hot = F.broadcast(hot_keys(fact, fact_key, hot_share))
     hot_dim = F.broadcast(dim.join(hot, dim["__dim_key"] == hot["__hot"], "left_semi"))
-    keyed = fact.where(F.col(fact_key).isNotNull())
-    hot_rows = keyed.join(hot, keyed[fact_key] == hot["__hot"], "left_semi")
-    cold_rows = keyed.join(hot, keyed[fact_key] == hot["__hot"], "left_anti")
-    nulls = fact.where(F.col(fact_key).isNull())
-    dim_columns = [c for c in dim.columns if c != "__dim_key"]
-    unmatched = nulls.select("*", *[F.lit(None).cast(dim.schema[c].dataType).alias(c)
-                                    for c in dim_columns])
-    return (_attach(hot_rows, hot_dim, fact_key)
-            .unionByName(_attach(cold_rows, dim, fact_key))
-            .unionByName(unmatched))
+    flagged = fact.join(hot, fact[fact_key] == hot["__hot"], "left")
+    is_hot = F.col("__hot").isNotNull()
+    hot_or_null = flagged.where(is_hot | F.col(fact_key).isNull()).drop("__hot")
+    cold = flagged.where(~is_hot & F.col(fact_key).isNotNull()).drop("__hot")
+    return _attach(hot_or_null, hot_dim, fact_key).unionByName(_attach(cold, dim, fact_key))
 
 
 def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
