@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesweek.functions.keys import coded_key
 from salesweek.operators.calendar import year_weeks
 from salesweek.operators.enrich import SERIES_COLUMNS, WEEKLY_KEY
 from salesweek.operators.joins import sized_broadcast
@@ -40,6 +41,15 @@ def weekly_totals(enriched: DataFrame, keys: tuple[str, ...] = WEEKLY_KEY,
         F.sum(units).cast("bigint").alias("weekly_units"))
 
 
+def ordered_by_key(weekly: DataFrame) -> DataFrame:
+    """Weekly rows sorted by coded key text, then year and week (a range-partitioned sort).
+
+    Sorting is only done on request: nothing downstream depends on row order.
+    """
+    return weekly.orderBy(coded_key(), F.col("year").asc_nulls_first(),
+                          F.col("week").asc_nulls_first())
+
+
 def fill_missing_measures(weekly: DataFrame,
                           columns: tuple[str, ...] = ("weekly_sales", "weekly_units")) -> DataFrame:
     """Replace null measures by zero; keys and other columns are untouched."""

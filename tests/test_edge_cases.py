@@ -244,3 +244,12 @@ def test_both_layouts_from_one_read(spark, scratch_dir):
     assert len(nested) == len(encoded) == 2
     assert {d["uniqueKey"] for d in nested} == {"RY18_DIGITAL_APPAREL_KIDS_CRICKET",
                                                 "RY18_STORE_FOOTWEAR_MENS_COLLECTIONS"}
+
+
+def test_weekly_totals_ordered_by_key(spark):
+    products = [("p1", "B", "X", "Y"), ("p2", "A", "X", "Y")]
+    t = tables(spark, [("1", "1.00", "1", "409", dt.date(2018, 2, 10), "p1"),
+                       ("2", "1.00", "1", "409", dt.date(2018, 1, 10), "p2"),
+                       ("3", "1.00", "1", "409", dt.date(2018, 3, 10), "p2")], products=products)
+    rows = wk.ordered_by_key(wk.weekly_totals(enrich(t))).collect()
+    assert [(r["division"], r["week"]) for r in rows] == [("A", 2), ("A", 10), ("B", 6)]
