@@ -66,6 +66,11 @@ def test_sampled_totals_estimate_the_whole(spark, folder):
     enriched, _ = enriched_and_calendar(spark, folder)
     true_total = enriched.agg(F.sum("sales_units")).first()[0]
     assert abs(est_total - true_total) <= 0.1 * abs(true_total)
+    # The overall estimate lies within four standard errors of the true total.
+    est_net = sampled.agg(F.sum("weekly_sales_est")).first()[0]
+    se_net = sampled.agg(F.sqrt(F.sum(F.col("weekly_sales_se") ** 2))).first()[0]
+    true_net = float(enriched.agg(F.sum("net_sales")).first()[0])
+    assert abs(est_net - true_net) <= 4 * se_net
     sample_keys = {tuple(r) for r in sampled.select(*KEYS).collect()}
     all_keys = {tuple(r) for r in enriched.select(*KEYS).distinct().collect()}
     assert sample_keys <= all_keys
