@@ -18,6 +18,8 @@ Modules:
 * ``streaming`` -- Structured Streaming versions of ingest, totals and
   documents.
 * ``reports``   -- one function per named report, taking ``(spark, folder)``.
+
+``python -m salesweek extract ...`` runs the whole extract from the command line.
 """
 
 __version__ = "0.1.0"
