@@ -122,7 +122,8 @@ def dense_weekly(weekly: DataFrame, calendar_weeks: DataFrame, basis: str = "cal
 def week_grid(weekly: DataFrame, calendar_weeks: DataFrame, basis: str = "calendar",
               series: tuple[str, ...] = SERIES_COLUMNS) -> DataFrame:
     """One row per dated series and each ISO week of its year, without values."""
-    distinct_series = weekly.where(F.col("year").isNotNull()).select(*series).distinct()
+    dated = weekly.where(F.col("year").isNotNull()).select(*series)
+    distinct_series = by_series(dated, series).distinct()
     framed = with_year_weeks(distinct_series, calendar_weeks, basis)
     return framed.select(*series, F.explode("weeks").alias("week"))
 
