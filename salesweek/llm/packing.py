@@ -20,7 +20,7 @@ from salesweek.llm.frames import map_batches, saved
 from salesweek.llm.tokens import default_ranks, load_encoding, token_ids
 
 #: Tokens of padding that are better than one more cut in a document.
-CUT_COST = 4.0
+CUT_COST = 8.0
 SCHEMA = pa.schema([(name, pa.int64()) for name in (
     "doc_id", "start", "length", "ids_crc32", "doc_tokens", "kind", "task", "rank")])
 
@@ -29,13 +29,14 @@ SCHEMA = pa.schema([(name, pa.int64()) for name in (
 def piece_cuts(capacity: int) -> list[tuple[int, ...]]:
     """For each length below ``capacity``, the pieces that waste least, cuts counted as waste."""
     padding = [0.0, *(capacity / (capacity // n) - n for n in range(1, capacity))]
-    shares = sorted({capacity // k for k in range(2, capacity + 1)}, reverse=True)
-    cuts = [()]
+    shares = {capacity // k for k in range(2, capacity + 1)}
+    costs, cuts = [0.0], [()]
     for length in range(1, capacity):
-        rest = min((s for s in shares if s < length), default=None,
-                   key=lambda s: padding[s] + padding[length - s])
-        whole = rest is None or padding[length] <= padding[rest] + padding[length - rest] + CUT_COST
-        cuts.append((length,) if whole else (rest, length - rest))
+        cost, first = min(((padding[s] + CUT_COST + costs[length - s], s) for s in shares if s < length),
+                          default=(float("inf"), 0))
+        whole = padding[length] <= cost
+        costs.append(padding[length] if whole else cost)
+        cuts.append((length,) if whole else (first, *cuts[length - first]))
     return cuts
 
 
