@@ -1,7 +1,7 @@
 """Declared schemas of the four inputs and of the documents.
 
 Inputs are read under these schemas, never inferred: inference would turn
-product codes such as ``00567228914507`` into numbers and lose the zeros.
+product codes such as ``00910400000017`` into numbers and lose the zeros.
 Measures arrive as text and are typed by ``salesweek.functions.measures``.
 """
 

@@ -65,8 +65,8 @@ def read_csv_tables(spark: SparkSession, calendar: str, product: str, sales: str
     from salesweek.sources.csv import read_csv
 
     return SalesTables(
-        sales=read_csv(spark, sales, SALES_SCHEMA),
-        calendar=read_csv(spark, calendar, CALENDAR_SCHEMA),
+        sales=read_csv(spark, sales, SALES_SCHEMA, optional=("saleId", "loadTs")),
+        calendar=read_csv(spark, calendar, CALENDAR_SCHEMA, optional=("weeknumberofseason",)),
         product=read_csv(spark, product, PRODUCT_SCHEMA),
-        store=read_csv(spark, store, STORE_SCHEMA),
+        store=read_csv(spark, store, STORE_SCHEMA, optional=("country",)),
     )
