@@ -72,9 +72,9 @@ def units(c) -> Column:
 
 
 def amount_is_bad(c) -> Column:
-    """True for non-null text that is not a readable amount (empty text is bad)."""
+    """True for non-null text that is no number, or one too large for an amount (empty text is bad)."""
     col = _col(c)
-    return col.isNotNull() & ~is_number(col)
+    return col.isNotNull() & amount(col).isNull()
 
 
 def units_is_bad(c) -> Column:
