@@ -141,13 +141,11 @@ def top_categories(enriched: DataFrame, k: int = 5) -> DataFrame:
 def top_products(enriched: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best-selling products of every year, ties kept, with units."""
     rows = enriched.where(F.col("year").isNotNull() & F.col("productId").isNotNull())
-    # Division and category follow from the product (its key is unique), so
-    # grouping by them adds no groups and keeps the aggregate a hash aggregate.
-    per_product = rows.groupBy("year", "productId", "division", "category").agg(
+    per_product = rows.groupBy("year", "productId").agg(
         F.coalesce(F.sum("net_sales"), F.lit(0).cast("decimal(28,2)")).alias("net_sales"),
         F.coalesce(F.sum("sales_units"), F.lit(0)).cast("bigint").alias("units"))
     return top_by_rank(per_product, ("year",), "net_sales", k).select(
-        "year", "productId", "sales_rank", "net_sales", "units", "division", "category")
+        "year", "productId", "sales_rank", "net_sales", "units")
 
 
 def hierarchy_rollup(enriched: DataFrame) -> DataFrame:

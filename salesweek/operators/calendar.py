@@ -63,13 +63,31 @@ def with_dates(calendar: DataFrame, strict: bool = True) -> DataFrame:
             .withColumn("cal_date", date))
 
 
+def _follows_on() -> Column:
+    """Whether a dated row is its year's 1 January, or the day after the year's row before it."""
+    w = Window.partitionBy("datecalendaryear").orderBy("datekey")
+    first = F.row_number().over(w) == 1
+    row_ok = (
+        F.col("cal_date").isNotNull()
+        & F.when(first, (F.month("cal_date") == 1) & (F.dayofmonth("cal_date") == 1))
+        .otherwise((F.col("datekey") == F.lag("datekey").over(w) + 1)
+                   & (F.col("cal_date") == F.date_add(F.lag("cal_date").over(w), 1)))
+    )
+    return F.coalesce(row_ok, F.lit(False))
+
+
 def complete_calendar(calendar: DataFrame, strict: bool = True) -> DataFrame:
     """The calendar with ``month``, ``cal_date``, ISO ``week`` and ``iso_year``.
 
     Keeps the four delivered columns unchanged.  This is the dimension every
-    weekly job joins to.
+    weekly job joins to.  With ``strict`` any job that uses it fails when a
+    year is invalid by the rules of :func:`calendar_check`, naming the year.
     """
     dated = with_dates(calendar, strict=strict)
+    if strict:
+        dated = dated.withColumn("sound", _follows_on()).where(F.when(F.col("sound"), True).otherwise(
+            F.raise_error(F.concat(F.lit("calendar is invalid for year "),
+                                   F.coalesce(F.col("datecalendaryear").cast("string"), F.lit("null")))).cast("boolean")))
     return dated.select(
         "datekey", "datecalendarday", "datecalendaryear", "weeknumberofseason",
         "month", "cal_date",
@@ -92,17 +110,7 @@ def calendar_check(calendar: DataFrame) -> DataFrame:
     Rows before the first day 1 have month 0, which makes the year invalid.
     """
     dated = with_dates(calendar, strict=False)
-    w = Window.partitionBy("datecalendaryear").orderBy("datekey")
-    prev_date = F.lag("cal_date").over(w)
-    prev_key = F.lag("datekey").over(w)
-    first = F.row_number().over(w) == 1
-    row_ok = (
-        F.col("cal_date").isNotNull()
-        & F.when(first, (F.month("cal_date") == 1) & (F.dayofmonth("cal_date") == 1))
-        .otherwise((F.col("datekey") == prev_key + 1)
-                   & (F.col("cal_date") == F.date_add(prev_date, 1)))
-    )
-    checked = dated.withColumn("row_ok", F.coalesce(row_ok, F.lit(False)))
+    checked = dated.withColumn("row_ok", _follows_on())
     return (checked.groupBy(F.col("datecalendaryear").alias("year"))
             .agg(F.count(F.lit(1)).alias("n_days"),
                  F.min("cal_date").alias("first_date"),
@@ -127,10 +135,14 @@ def year_weeks(calendar_weeks: DataFrame, basis: str = "calendar") -> DataFrame:
 
     ``basis='calendar'`` lists the distinct ISO weeks of the dates whose
     calendar year is ``year`` (so 31 December may add week 1);
-    ``basis='iso'`` lists the weeks of ISO week-year ``year``.  One row per
+    ``basis='iso'`` lists all weeks of ISO week-year ``year``, up to that of
+    28 December, also where the calendar holds only part of them.  One row per
     year with at most 53 weeks, so the table is tiny and bounded by the
     calendar's span.
     """
-    year_col = "datecalendaryear" if basis == "calendar" else "iso_year"
-    return (calendar_weeks.groupBy(F.col(year_col).alias("year"))
+    if basis == "iso":
+        last = F.weekofyear(F.make_date("year", F.lit(12), F.lit(28)))
+        return (calendar_weeks.select(F.col("iso_year").alias("year")).where("year is not null").distinct()
+                .withColumn("weeks", F.sequence(F.lit(1), last)))
+    return (calendar_weeks.groupBy(F.col("datecalendaryear").alias("year"))
             .agg(F.array_sort(F.collect_set("week")).alias("weeks")))

@@ -1,114 +1,28 @@
-"""Lookup joins of the sales fact to a dimension, with a checked broadcast.
+"""Lookup joins of the sales fact to a dimension.
 
-A dimension is broadcast only after checking that it holds at most
-``max_broadcast_rows`` rows.  The check reads at most that many rows plus
-one (``limit`` then ``count``), so it stays cheap even when the dimension
-is large.  The broadcast keeps the fact where it is: no shuffle of the fact
-happens before its first partial aggregation.
-
-Beyond the bound the dimension is joined with a shuffle, and hot keys are
-split off first.  One product may hold a third of all sales; in a plain
-shuffle join all its rows would meet in one task.  Instead:
-
-* keys holding at least ``hot_share`` of the rows are found with an exact
-  count per key (pre-aggregated on the map side).  There are at most
-  ``1 / hot_share`` of them, so their dimension rows are broadcast and the
-  hot rows join where they are, together with the rows whose key is null
-  (they match nothing and must not meet in one shuffle partition);
-* every other row takes the shuffle join, where no key holds more than
-  ``hot_share`` of the rows (and adaptive execution still splits any
-  partition that grows too large).
+Each is one plain left join that reads the fact once. Spark broadcasts the dimension when its size
+allows, so that the fact stays where it is. A larger one is joined with a shuffle, where adaptive
+execution splits the partitions of hot keys and of null keys. Nothing here runs a job of its own,
+so the same joins serve batches and streams.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# About 250k dimension rows of a few short strings stay well under 100 MB
-# once broadcast.
-DEFAULT_MAX_BROADCAST_ROWS = 250_000
-# Keys with at least this share of the fact's rows are joined by broadcast.
-DEFAULT_HOT_SHARE = 0.001
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def fits_broadcast_all(dfs: dict[str, DataFrame],
-                       max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> dict[str, bool]:
-    """:func:`fits_broadcast` for several DataFrames in one Spark job."""
-    if not dfs:
-        return {}
-    parts = [df.limit(max_rows + 1).select(F.lit(name).alias("__t")) for name, df in dfs.items()]
-    counts = {r["__t"]: r["n"] for r in reduce(DataFrame.unionByName, parts)
-              .groupBy("__t").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return {name: counts.get(name, 0) <= max_rows for name in dfs}
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its row count is within ``max_rows``, else ``df``."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
-def hot_keys(fact: DataFrame, key: str, share: float = DEFAULT_HOT_SHARE) -> DataFrame:
-    """Non-null values of ``key`` holding at least ``share`` of the fact's rows.
 
-    At most ``1 / share`` values can qualify, so the result is safe to broadcast.
-    """
-    counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    return counts.where(F.col("n") >= F.lit(share * total)).select(F.col(key).alias("__hot"))
-
-
-def _attach(fact: DataFrame, side: DataFrame, fact_key: str) -> DataFrame:
-    return fact.join(side, fact[fact_key] == side["__dim_key"], "left").drop("__dim_key")
-
-
-def skew_split_join(fact: DataFrame, dim: DataFrame, fact_key: str,
-                    hot_share: float = DEFAULT_HOT_SHARE) -> DataFrame:
-    """Left join to a large dimension (key column ``__dim_key``), hot keys split off.
-
-    Two branches read the fact: rows with a hot or null key join the hot
-    dimension rows by broadcast (a null key matches nothing there), all
-    other rows take the shuffle join.
-    """
-    hot = F.broadcast(hot_keys(fact, fact_key, hot_share))
-    hot_dim = F.broadcast(dim.join(hot, dim["__dim_key"] == hot["__hot"], "left_semi"))
-    flagged = fact.join(hot, fact[fact_key] == hot["__hot"], "left")
-    is_hot = F.col("__hot").isNotNull()
-    hot_or_null = flagged.where(is_hot | F.col(fact_key).isNull()).drop("__hot")
-    cold = flagged.where(~is_hot & F.col(fact_key).isNotNull()).drop("__hot")
-    return _attach(hot_or_null, hot_dim, fact_key).unionByName(_attach(cold, dim, fact_key))
-
-
-def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-                hot_share: float = DEFAULT_HOT_SHARE, small: bool | None = None) -> DataFrame:
+def lookup_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
     """Left join keeping every fact row; the dimension's key column is dropped.
 
     Keys compare exactly (no trimming, case kept).  A dimension key that
     occurs twice would multiply fact rows, so dimension keys must be unique.
-    ``small`` passes the outcome of a size check already made (for example
-    by :func:`fits_broadcast_all` on the dimension's source table).
     """
     side = dim.withColumnRenamed(dim_key, "__dim_key")
-    if small is None:
-        small = fits_broadcast(side, max_broadcast_rows)
-    if small:
-        return _attach(fact, F.broadcast(side), fact_key)
-    return skew_split_join(fact, side, fact_key, hot_share)
+    return fact.join(side, fact[fact_key] == side["__dim_key"], "left").drop("__dim_key")
 
 
-def match_flag(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, flag: str,
-               max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-               small: bool | None = None) -> DataFrame:
+def match_flag(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: true when ``fact_key`` matches a row of ``dim``."""
-    keys = dim.select(F.col(dim_key).alias("__dim_key"), F.lit(True).alias(flag))
-    return lookup_join(fact, keys, fact_key, "__dim_key", max_broadcast_rows,
-                       small=small).withColumn(
-        flag, F.coalesce(F.col(flag), F.lit(False)))
+    keys = dim.select(F.col(dim_key).alias("__key"), F.lit(True).alias(flag))
+    return lookup_join(fact, keys, fact_key, "__key").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))

@@ -2,7 +2,7 @@
 
 All checks aggregate before they shuffle: repeated rows are counted by a
 group-by on the whole row (pre-aggregated on the map side), orphans by
-joins against size-checked dimension broadcasts, never-sold products by
+joins against the dimensions, never-sold products by
 an anti join against the distinct product codes of the fact.
 """
 
@@ -13,20 +13,16 @@ from pyspark.sql import functions as F
 
 from salesweek.functions.measures import amount_is_bad, units_is_bad
 from salesweek.functions.time import utc_date
-from salesweek.operators.joins import fits_broadcast_all, match_flag, sized_broadcast
+from salesweek.operators.joins import match_flag
 from salesweek.plans.ingest import SALES_COLUMNS
 from salesweek.sources.tables import SalesTables
 
 
 def with_match_flags(tables: SalesTables) -> DataFrame:
     """The fact with ``has_product``, ``has_store`` and ``has_date`` flags."""
-    small = fits_broadcast_all({"calendar": tables.calendar, "product": tables.product,
-                                "store": tables.store})
-    out = match_flag(tables.sales, tables.product, "productId", "productid", "has_product",
-                     small=small["product"])
-    out = match_flag(out, tables.store, "storeId", "storeid", "has_store", small=small["store"])
-    return match_flag(out, tables.calendar, "dateId", "datekey", "has_date",
-                      small=small["calendar"])
+    out = match_flag(tables.sales, tables.product, "productId", "productid", "has_product")
+    out = match_flag(out, tables.store, "storeId", "storeid", "has_store")
+    return match_flag(out, tables.calendar, "dateId", "datekey", "has_date")
 
 
 def unmatched_sales(tables: SalesTables) -> DataFrame:
@@ -42,7 +38,7 @@ def unmatched_sales(tables: SalesTables) -> DataFrame:
 def _never_referenced(dim: DataFrame, dim_key: str, fact: DataFrame, fact_key: str) -> DataFrame:
     used = (fact.where(F.col(fact_key).isNotNull())
             .select(F.col(fact_key).alias("__used")).distinct())
-    return dim.join(sized_broadcast(used), dim[dim_key] == F.col("__used"), "left_anti")
+    return dim.join(used, dim[dim_key] == F.col("__used"), "left_anti")
 
 
 def products_never_sold(tables: SalesTables) -> DataFrame:

@@ -16,16 +16,13 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesweek.functions.keys import coded_key
+from salesweek.functions.time import utc_date
 from salesweek.operators.calendar import year_weeks
 from salesweek.operators.enrich import SERIES_COLUMNS, WEEKLY_KEY
-from salesweek.operators.joins import sized_broadcast
-
-# At most one row per year of the calendar; a century is 100 rows.
-_YEAR_TABLE_MAX_ROWS = 10_000
 
 
 def weekly_totals(enriched: DataFrame, keys: tuple[str, ...] = WEEKLY_KEY,
@@ -41,6 +38,18 @@ def weekly_totals(enriched: DataFrame, keys: tuple[str, ...] = WEEKLY_KEY,
         F.sum(units).cast("bigint").alias("weekly_units"))
 
 
+def totals_by_load_day(enriched: DataFrame) -> DataFrame:
+    """Weekly totals as known at the end of each UTC day on which one of their sales was loaded.
+
+    The running sums are taken over one row per group and load day, never over sale lines.
+    """
+    daily = weekly_totals(enriched.withColumn("load_day", utc_date("loadTs")), (*WEEKLY_KEY, "load_day"))
+    known = Window.partitionBy(*WEEKLY_KEY).orderBy("load_day")
+    return daily.withColumns({
+        "weekly_sales": F.sum("weekly_sales").over(known).cast("decimal(28,2)"),
+        "weekly_units": F.sum("weekly_units").over(known)})
+
+
 def ordered_by_key(weekly: DataFrame) -> DataFrame:
     """Weekly rows sorted by coded key text, then year and week (a range-partitioned sort).
 
@@ -87,9 +96,9 @@ def with_year_weeks(series: DataFrame, calendar_weeks: DataFrame,
                     basis: str = "calendar") -> DataFrame:
     """Attach ``weeks``, the sorted ISO week numbers of each row's year.
 
-    The per-year table is broadcast after a row-count check.
+    The per-year table has one row per year of the calendar, so it is broadcast.
     """
-    weeks = sized_broadcast(year_weeks(calendar_weeks, basis), _YEAR_TABLE_MAX_ROWS)
+    weeks = F.broadcast(year_weeks(calendar_weeks, basis))
     return series.join(weeks, "year", "left")
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from salesweek.operators import analytics as an
 from salesweek.operators import weekly as wk
-from salesweek.reports.common import enriched_and_calendar
+from salesweek.operators.enrich import join_product
+from salesweek.reports.common import enriched_and_calendar, load
 from salesweek.reports.sql import oracle
 from salesweek.reports.weekly import DENSE_CTES
 
@@ -147,7 +148,7 @@ from (select {_SERIES}, week, sum(net_sales) as weekly_sales,
 
 def channel_share_weekly(spark: SparkSession, folder: str) -> DataFrame:
     """Each channel's share of net sales in every week."""
-    enriched, _ = enriched_and_calendar(spark, folder)
+    enriched, _ = enriched_and_calendar(spark, folder, product_columns=())
     return an.channel_share(enriched)
 
 
@@ -163,7 +164,7 @@ from (select year, week, channel, coalesce(sum(net_sales), 0)::decimal(28,2) as
 
 def top_categories_weekly(spark: SparkSession, folder: str) -> DataFrame:
     """The five best-selling categories of every week, ties kept."""
-    enriched, _ = enriched_and_calendar(spark, folder)
+    enriched, _ = enriched_and_calendar(spark, folder, store_columns=())
     return an.top_categories(enriched, 5)
 
 
@@ -178,8 +179,9 @@ where sales_rank <= 5
 
 def top_products_yearly(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best-selling products of each year, ties kept, with their units."""
-    enriched, _ = enriched_and_calendar(spark, folder)
-    return an.top_products(enriched, 10)
+    enriched, _ = enriched_and_calendar(spark, folder, product_columns=(), store_columns=())
+    return join_product(an.top_products(enriched, 10), load(spark, folder).product,
+                        ("division", "category"))
 
 
 TOP_PRODUCTS_YEARLY_SQL = oracle("""
@@ -195,7 +197,7 @@ where sales_rank <= 10
 
 def weekly_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly sums rolled up category, gender, division and all products."""
-    enriched, _ = enriched_and_calendar(spark, folder)
+    enriched, _ = enriched_and_calendar(spark, folder, store_columns=())
     return an.hierarchy_rollup(enriched)
 
 
@@ -226,7 +228,7 @@ group by grouping sets ((year, division, channel), (year, division), (year, chan
 
 def store_weekly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Net sales, units and lines per store and week."""
-    enriched, _ = enriched_and_calendar(spark, folder)
+    enriched, _ = enriched_and_calendar(spark, folder, product_columns=(), store_columns=())
     return an.totals_by(enriched, ["storeId", "year", "week"])
 
 
@@ -239,7 +241,7 @@ from enriched group by all
 
 def product_weekly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Net sales, units and lines per product and week."""
-    enriched, _ = enriched_and_calendar(spark, folder)
+    enriched, _ = enriched_and_calendar(spark, folder, product_columns=(), store_columns=())
     return an.totals_by(enriched, ["productId", "year", "week"])
 
 
@@ -252,7 +254,7 @@ from enriched group by all
 
 def country_weekly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly net sales and units per store country (padding removed) and channel."""
-    enriched, _ = enriched_and_calendar(spark, folder, store_columns=("channel", "country"))
+    enriched, _ = enriched_and_calendar(spark, folder, product_columns=(), store_columns=("channel", "country"))
     dated = enriched.where(F.col("year").isNotNull()).withColumn("country", F.rtrim("country"))
     return an.totals_by(dated, ["country", "channel", "year", "week"], lines=False)
 
@@ -278,7 +280,8 @@ from enriched where year is not null group by all
 
 def daily_channel_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Net sales, units and lines per day and channel."""
-    enriched, _ = enriched_and_calendar(spark, folder, extra_calendar=("cal_date",))
+    enriched, _ = enriched_and_calendar(spark, folder, extra_calendar=("cal_date",),
+                                        product_columns=())
     return (enriched.groupBy(F.col("cal_date").alias("sale_date"), "channel")
             .agg(F.sum("net_sales").alias("net_sales"),
                  F.sum("sales_units").cast("bigint").alias("units"),
@@ -295,7 +298,8 @@ from enriched group by all
 def season_week_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Net sales and units per division, quarter and the calendar's own season week."""
     enriched, _ = enriched_and_calendar(spark, folder,
-                                        extra_calendar=("month", "weeknumberofseason"))
+                                        extra_calendar=("month", "weeknumberofseason"),
+                                        store_columns=())
     dated = enriched.where(F.col("year").isNotNull())
     return (dated.groupBy("division", "year",
                           F.floor((F.col("month") + 2) / 3).cast("int").alias("quarter"),

@@ -44,7 +44,8 @@ from sales_txn s group by saleId having count(*) > 1
 
 def late_sales_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and amounts by sale week and by delay after the sale day."""
-    enriched, _ = enriched_and_calendar(spark, folder, extra_calendar=("cal_date",))
+    enriched, _ = enriched_and_calendar(spark, folder, extra_calendar=("cal_date",),
+                                        product_columns=(), store_columns=())
     return q.late_sales_profile(enriched)
 
 
@@ -135,7 +136,8 @@ where storeid not in (select storeId from sales_txn where storeId is not null)
 
 def weekly_restatement_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per sale week: net sales known a week after the week closed against the final total."""
-    enriched, _ = enriched_and_calendar(spark, folder, extra_calendar=("cal_date",))
+    enriched, _ = enriched_and_calendar(spark, folder, extra_calendar=("cal_date",),
+                                        product_columns=(), store_columns=())
     return q.restatement_share(enriched, 7)
 
 

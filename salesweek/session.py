@@ -63,8 +63,9 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that must cut lineage or keep state write below this folder, so
     that the files outlive any one executor.  When the session names no
-    such folder (a local test session), a fresh one is created and
-    registered as the checkpoint folder.
+    such folder, a local one gets a fresh one, registered as the
+    checkpoint folder; on a cluster, whose executors could not see it,
+    this raises ``ValueError``.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -72,6 +73,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         configured = tempfile.mkdtemp(prefix="salesweek-")
         log.warning("spark.checkpoint.dir is unset; using %s", configured)
     sc.setCheckpointDir(configured)
