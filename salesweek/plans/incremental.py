@@ -44,12 +44,12 @@ def _part(output: str, name: str) -> str:
     return f"{output.rstrip('/')}/{name}"
 
 
-def last_commit(spark: SparkSession, output: str) -> tuple[int, dt.datetime | None, int]:
-    """(last committed run, its mark, last committed snapshot run); (-1, None, 0) at first."""
+def last_commit(spark: SparkSession, output: str) -> tuple[int, int | None, int]:
+    """(last committed run, its mark in microseconds since 1970, last committed snapshot run); (-1, None, 0) at first."""
     marks = read_parquet_if_exists(spark, _part(output, "marks"))
     if marks is None:
         return -1, None, 0
-    row = marks.agg(F.max(RUN).alias("run"), F.max("mark").alias("mark"),
+    row = marks.agg(F.max(RUN).alias("run"), F.max(F.unix_micros("mark")).alias("mark"),
                     F.max(F.when(F.col("snapshot"), F.col(RUN))).alias("snap")).first()
     if row["run"] is None:
         return -1, None, 0
@@ -89,7 +89,7 @@ def run_increment(spark: SparkSession, tables: SalesTables, output: str, cutoff:
     snapshot = run > 0 and run % snapshot_every == 0
     new_rows = tables.sales.where(F.col("loadTs") <= F.lit(cutoff))
     if mark is not None:
-        new_rows = new_rows.where(F.col("loadTs") > F.lit(mark))
+        new_rows = new_rows.where(F.col("loadTs") > F.timestamp_micros(F.lit(mark)))
     cal = complete_calendar(tables.calendar, strict=True)
     fresh = SalesTables(sales=new_rows, calendar=tables.calendar, product=tables.product,
                         store=tables.store)

@@ -37,10 +37,10 @@ def tables(spark, sales, calendar=None, products=None, stores=None) -> SalesTabl
     cal = calendar if calendar is not None else calendar_rows(dt.date(2018, 1, 1),
                                                               dt.date(2018, 12, 31))
     products = products if products is not None else [
-        ("00567228914507", "APPAREL", "KIDS", "CRICKET"),
-        ("00565177969035", "FOOTWEAR", "MENS", "COLLECTIONS")]
-    stores = stores if stores is not None else [("409", "Digital", "INDIA"),
-                                                ("410", "Store", "CHINA  ")]
+        ("00910400000017", "APPAREL", "KIDS", "CRICKET"),
+        ("00910400000024", "FOOTWEAR", "MENS", "COLLECTIONS")]
+    stores = stores if stores is not None else [("9001", "Digital", "INDIA"),
+                                                ("9002", "Store", "CHINA  ")]
     fact = []
     for sale in sales:
         sale_id, net, units, store, day, product = sale[:6]

@@ -19,7 +19,7 @@ from salesweek.sources.json import read_json_by_key, write_json_by_key, write_js
 from salesweek.sources.schemas import DOCUMENT_SCHEMA
 from tests.fixtures import calendar_rows, datekey, tables
 
-P1, P2 = "00567228914507", "00565177969035"
+P1, P2 = "00910400000017", "00910400000024"
 
 
 def _nested(t, basis="calendar"):
@@ -31,7 +31,7 @@ def _week_values(doc, row=0):
 
 
 def test_one_sale_is_counted_once(spark):
-    t = tables(spark, [("1", "10.00", "1", "409", dt.date(2018, 1, 10), P1)])
+    t = tables(spark, [("1", "10.00", "1", "9001", dt.date(2018, 1, 10), P1)])
     (doc,) = _nested(t)
     net = _week_values(doc)
     assert len(net) == 52
@@ -41,9 +41,9 @@ def test_one_sale_is_counted_once(spark):
 
 
 def test_week_labels_follow_week_numbers_in_order(spark):
-    t = tables(spark, [("1", "5", "1", "409", dt.date(2018, 1, 3), P1),
-                       ("2", "7", "2", "409", dt.date(2018, 4, 4), P1),
-                       ("3", "9", "3", "409", dt.date(2018, 4, 25), P1)])
+    t = tables(spark, [("1", "5", "1", "9001", dt.date(2018, 1, 3), P1),
+                       ("2", "7", "2", "9001", dt.date(2018, 4, 4), P1),
+                       ("3", "9", "3", "9001", dt.date(2018, 4, 25), P1)])
     docs_df = build_documents(t)
     text = docs_df.select(F.to_json(F.col("dataRows")[0]["dataRow"])).first()[0]
     keys = list(json.loads(text))
@@ -65,7 +65,7 @@ def test_week_list_with_holes_keeps_numeric_order(spark):
 
 def test_year_end_belongs_to_calendar_or_iso_year(spark):
     cal_rows = calendar_rows(dt.date(2018, 1, 1), dt.date(2019, 12, 31))
-    t = tables(spark, [("1", "3.00", "1", "409", dt.date(2018, 12, 31), P1)], calendar=cal_rows)
+    t = tables(spark, [("1", "3.00", "1", "9001", dt.date(2018, 12, 31), P1)], calendar=cal_rows)
     (doc,) = _nested(t)
     assert doc["year"] == "RY18" and _week_values(doc)["W1"] == Decimal("3.00")
     (iso_doc,) = _nested(t, "iso")
@@ -74,7 +74,7 @@ def test_year_end_belongs_to_calendar_or_iso_year(spark):
 
 def test_week_53(spark):
     cal_rows = calendar_rows(dt.date(1998, 1, 1), dt.date(1998, 12, 31))
-    t = tables(spark, [("1", "4.00", "2", "409", dt.date(1998, 12, 28), P1)], calendar=cal_rows)
+    t = tables(spark, [("1", "4.00", "2", "9001", dt.date(1998, 12, 28), P1)], calendar=cal_rows)
     (doc,) = _nested(t)
     assert _week_values(doc)["W53"] == Decimal("4.00")
     assert _week_values(doc, 1)["W53"] == Decimal("2")
@@ -122,8 +122,8 @@ def test_valid_calendar_check(spark):
 
 def test_key_collision_keeps_two_documents(spark):
     products = [("p1", "A_B", "C", "X"), ("p2", "A", "B_C", "X")]
-    t = tables(spark, [("1", "1.00", "1", "409", dt.date(2018, 1, 10), "p1"),
-                       ("2", "2.00", "1", "409", dt.date(2018, 1, 10), "p2")], products=products)
+    t = tables(spark, [("1", "1.00", "1", "9001", dt.date(2018, 1, 10), "p1"),
+                       ("2", "2.00", "1", "9001", dt.date(2018, 1, 10), "p2")], products=products)
     enriched = enrich(t)
     collisions = sr.key_collisions(enriched).collect()
     assert [(r["key"], r["series"]) for r in collisions] == [("A_B_C_X_Digital_2018", 2)]
@@ -135,8 +135,8 @@ def test_key_collision_keeps_two_documents(spark):
 
 def test_unknown_product_store_and_date(spark):
     t = tables(spark, [("1", "1.00", "1", "999", dt.date(2018, 1, 10), "0567228914507"),
-                       ("2", "2.00", "1", "409 ", dt.date(2018, 1, 10), None),
-                       ("3", "4.00", "1", "409", 123456, P1)])
+                       ("2", "2.00", "1", "9001 ", dt.date(2018, 1, 10), None),
+                       ("3", "4.00", "1", "9001", 123456, P1)])
     enriched = enrich(t)
     rows = {r["saleId"]: r for r in enriched.collect()}
     assert rows["1"]["division"] is None and rows["1"]["channel"] is None
@@ -151,8 +151,8 @@ def test_unknown_product_store_and_date(spark):
 
 
 def test_null_measures_stay_null_in_totals_and_zero_in_grid(spark):
-    t = tables(spark, [("1", None, None, "409", dt.date(2018, 1, 10), P1),
-                       ("2", "", "", "409", dt.date(2018, 1, 11), P1)])
+    t = tables(spark, [("1", None, None, "9001", dt.date(2018, 1, 10), P1),
+                       ("2", "", "", "9001", dt.date(2018, 1, 11), P1)])
     cal_weeks = cal.complete_calendar(t.calendar)
     weekly = wk.weekly_totals(enrich(t, calendar_weeks=cal_weeks))
     (row,) = weekly.collect()
@@ -181,15 +181,15 @@ def test_bad_numbers_lenient_and_strict(spark):
 
 
 def test_returns_and_repeats_all_count(spark):
-    sale = ("1", "10.00", "2", "409", dt.date(2018, 1, 10), P1)
-    t = tables(spark, [sale, sale, ("2", "-4.00", "-1", "409", dt.date(2018, 1, 10), P1)])
+    sale = ("1", "10.00", "2", "9001", dt.date(2018, 1, 10), P1)
+    t = tables(spark, [sale, sale, ("2", "-4.00", "-1", "9001", dt.date(2018, 1, 10), P1)])
     (row,) = wk.weekly_totals(enrich(t)).collect()
     assert row["weekly_sales"] == Decimal("16.00") and row["weekly_units"] == 3
 
 
 def test_per_key_folders_and_existing_output(spark, scratch_dir):
     products = [("p1", "A", "B", "C"), ("p2", "D", "E", "F"), ("p3", "G", "H", "I")]
-    t = tables(spark, [(str(i), "1.00", "1", "409", dt.date(2018, 1, 10), f"p{i}")
+    t = tables(spark, [(str(i), "1.00", "1", "9001", dt.date(2018, 1, 10), f"p{i}")
                        for i in (1, 2, 3)], products=products)
     documents = build_documents(t)
     path = os.path.join(scratch_dir, "by_key")
@@ -213,9 +213,9 @@ def test_empty_fact_gives_no_documents(spark):
 
 
 def test_layouts_hold_the_same_numbers(spark):
-    t = tables(spark, [("1", "10.00", "2", "409", dt.date(2018, 1, 10), P1),
-                       ("2", "5.25", "1", "410", dt.date(2018, 3, 10), P2),
-                       ("3", "1.00", "1", "410", dt.date(2018, 12, 31), P2)])
+    t = tables(spark, [("1", "10.00", "2", "9001", dt.date(2018, 1, 10), P1),
+                       ("2", "5.25", "1", "9002", dt.date(2018, 3, 10), P2),
+                       ("3", "1.00", "1", "9002", dt.date(2018, 12, 31), P2)])
     nested = {(d["division"], d["channel"]): d for d in build_documents(t).collect()}
     for d in build_documents(t, "encoded").collect():
         net = json.loads(json.loads(d["dataRows"][0])["dataRow"])
@@ -230,8 +230,8 @@ def test_both_layouts_from_one_read(spark, scratch_dir):
     from salesweek.sources.json import read_json_lines
     from salesweek.sources.schemas import ENCODED_DOCUMENT_SCHEMA
 
-    t = tables(spark, [("1", "10.00", "2", "409", dt.date(2018, 1, 10), P1),
-                       ("2", "5.25", "1", "410", dt.date(2018, 3, 10), P2)])
+    t = tables(spark, [("1", "10.00", "2", "9001", dt.date(2018, 1, 10), P1),
+                       ("2", "5.25", "1", "9002", dt.date(2018, 3, 10), P2)])
     paths = {}
     for name, df in (("calendar", t.calendar), ("product", t.product), ("sales", t.sales),
                      ("store", t.store)):
@@ -248,8 +248,8 @@ def test_both_layouts_from_one_read(spark, scratch_dir):
 
 def test_weekly_totals_ordered_by_key(spark):
     products = [("p1", "B", "X", "Y"), ("p2", "A", "X", "Y")]
-    t = tables(spark, [("1", "1.00", "1", "409", dt.date(2018, 2, 10), "p1"),
-                       ("2", "1.00", "1", "409", dt.date(2018, 1, 10), "p2"),
-                       ("3", "1.00", "1", "409", dt.date(2018, 3, 10), "p2")], products=products)
+    t = tables(spark, [("1", "1.00", "1", "9001", dt.date(2018, 2, 10), "p1"),
+                       ("2", "1.00", "1", "9001", dt.date(2018, 1, 10), "p2"),
+                       ("3", "1.00", "1", "9001", dt.date(2018, 3, 10), "p2")], products=products)
     rows = wk.ordered_by_key(wk.weekly_totals(enrich(t))).collect()
     assert [(r["division"], r["week"]) for r in rows] == [("A", 2), ("A", 10), ("B", 6)]

@@ -13,13 +13,13 @@ from salesweek.__main__ import main
 from salesweek.sources.json import read_json_lines
 from salesweek.sources.schemas import DOCUMENT_SCHEMA, ENCODED_DOCUMENT_SCHEMA
 
-FIRST_KEY = 4965  # datekey of 2018-01-01 in these files
+FIRST_KEY = 7301  # datekey of 2018-01-01 in these files
 
 # (product code, store code, number of sales, net sales total, units total)
 SERIES = [
-    ("00567228914507", "409", 40, Decimal("12009.60"), 199),
-    ("00565177969035", "411", 10, Decimal("3767.40"), 55),
-    ("00567228914552", "419", 20, Decimal("8192.70"), 111),
+    ("00910400000017", "9001", 24, Decimal("4210.35"), 83),
+    ("00910400000024", "9003", 6, Decimal("998.10"), 27),
+    ("00910400000031", "9004", 15, Decimal("2755.25"), 64),
 ]
 
 
@@ -36,12 +36,12 @@ def csv_inputs(scratch_dir):
         d = day + dt.timedelta(days=i)
         cal.append(f"{FIRST_KEY + i},{d.day},{d.year},{(i // 7) % 13 + 1}")
     products = ["productid,division,gender,category",
-                "00567228914507,APPAREL,KIDS,CRICKET",
-                "00565177969035,FOOTWEAR,MENS,COLLECTIONS",
-                "00567228914552,APPAREL,KIDS,COLLECTIONS",
-                "00567228914599,APPAREL,WOMENS, TRAINING"]
-    stores = ["storeid,channel,country", "409,Digital,INDIA     ", "411,Digital,CHINA",
-              "419,Digital,JAPAN  ", "420,Store,PERU"]
+                "00910400000017,APPAREL,KIDS,CRICKET",
+                "00910400000024,FOOTWEAR,MENS,COLLECTIONS",
+                "00910400000031,APPAREL,KIDS,COLLECTIONS",
+                "00910400000048,APPAREL,WOMENS, TRAINING"]
+    stores = ["storeid,channel,country", "9001,Digital,INDIA     ", "9003,Digital,CHINA",
+              "9004,Digital,JAPAN  ", "9005,Store,PERU"]
     sales = ["saleId,netSales,salesUnits,storeId,dateId,productId"]
     sale_id = 1
     for product, store, n, net, units in SERIES:
@@ -102,9 +102,9 @@ def test_encoded_extract_from_csv(spark, csv_inputs, scratch_dir):
     net = json.loads(doc["dataRows"][0])
     assert net["rowId"] == "Net Sales"
     weeks = json.loads(net["dataRow"], parse_float=Decimal)
-    assert list(weeks)[:3] == ["W1", "W2", "W3"] and weeks["W1"] == Decimal("12009.60")
+    assert list(weeks)[:3] == ["W1", "W2", "W3"] and weeks["W1"] == Decimal("4210.35")
     units = json.loads(json.loads(doc["dataRows"][1])["dataRow"])
-    assert units["W1"] == 199
+    assert units["W1"] == 83
 
 
 def test_extract_by_key_from_csv(spark, csv_inputs, scratch_dir):
@@ -117,7 +117,7 @@ def test_extract_by_key_from_csv(spark, csv_inputs, scratch_dir):
 def test_strict_extract_fails_on_unreadable_measures(spark, csv_inputs, scratch_dir):
     with open(csv_inputs["sales"], "a") as f:
         # A made-up sale line whose amount does not read as a number.
-        f.write("999,12,50,1,409,4965,00567228914507\n".replace("12,50", '"12,50"'))
+        f.write("999,12,50,1,9001,7301,00910400000017\n".replace("12,50", '"12,50"'))
     lenient = os.path.join(scratch_dir, "lenient")
     _run(csv_inputs, lenient)
     with pytest.raises(Exception):
