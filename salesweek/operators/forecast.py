@@ -26,7 +26,7 @@ def exponential_smoothing(dense: DataFrame, alpha: float = 0.3) -> DataFrame:
         F.col("week"), F.col("weekly_sales").cast("double").alias("x"))))
     per_series = dense.groupBy(*SERIES_COLUMNS).agg(weeks.alias("xs"))
     level = F.aggregate(
-        F.slice("xs", 2, 60), F.col("xs")[0]["x"],
+        F.slice("xs", 2, F.size("xs")), F.col("xs")[0]["x"],
         lambda acc, e: F.lit(alpha) * e["x"] + F.lit(1.0 - alpha) * acc)
     return per_series.select(
         *SERIES_COLUMNS,

@@ -143,16 +143,14 @@ def pivot_weeks(weekly: DataFrame, calendar_weeks: DataFrame, measure: str,
     """Wide table: one row per dated series, columns ``w1`` .. ``w53``.
 
     A week of the series' year without sales is 0; a week that does not
-    occur in that year's calendar is null.  The pivot values are listed, so
-    Spark runs no extra job to discover them.
+    occur in that year's calendar is null.  The columns are looked up in each
+    series' map of weeks, so the weekly rows are gathered once.
     """
-    week_numbers = list(range(1, max_week + 1))
-    wide = (by_series(weekly.where(F.col("year").isNotNull()), series)
-            .groupBy(*series).pivot("week", week_numbers).agg(F.sum(measure)))
-    framed = with_year_weeks(wide, calendar_weeks, basis)
+    framed = with_year_weeks(series_weeks(weekly, series), calendar_weeks, basis)
     value_type = weekly.schema[measure].dataType
+    field = {"weekly_sales": "net", "weekly_units": "units"}[measure]
     cols = [F.when(F.array_contains("weeks", n),
-                   F.coalesce(F.col(str(n)).cast(value_type), F.lit(0).cast(value_type)))
+                   F.coalesce(_lookup(F.col("by_week"), F.lit(n), field), F.lit(0).cast(value_type)))
             .alias(f"w{n}")
-            for n in week_numbers]
+            for n in range(1, max_week + 1)]
     return framed.select(*series, *cols)

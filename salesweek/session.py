@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Long texts travel to Python in batches of bounded size.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "67108864",
 }
 
 
