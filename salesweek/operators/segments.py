@@ -25,9 +25,9 @@ def store_profiles(tables: SalesTables) -> DataFrame:
 
     Categories are trimmed and upper-cased; null, empty and unknown ones form one category.
     """
-    category = F.coalesce(F.upper(trim_ws("category")), F.lit(""))
-    sales = join_product(typed_measures(tables.sales), tables.product, ("category",))
-    sums = sales.where(F.col("storeId").isNotNull()).groupBy("storeId", category.alias("category")).agg(
+    products = tables.product.withColumn("category", F.upper(trim_ws("category")))
+    sales = join_product(typed_measures(tables.sales), products, ("category",)).where(F.col("storeId").isNotNull())
+    sums = sales.groupBy("storeId", F.coalesce("category", F.lit("")).alias("category")).agg(
         F.coalesce(F.sum("net_sales"), F.lit(0)).cast("decimal(28,2)").alias("amount"))
     total = F.sum("amount").over(Window.partitionBy("storeId")).cast("decimal(28,2)")
     # Whole cents make equal shares equal numbers.
@@ -38,28 +38,26 @@ def store_profiles(tables: SalesTables) -> DataFrame:
         F.col("storeId").alias("storeid"), "net_sales", "category", "share")
 
 
-def _first_segments(profiles: DataFrame, segments: int) -> DataFrame:
+def _first_segments(profiles: DataFrame, segments: int) -> list[str]:
     """The stores with the highest sales among those with different profiles, one for each segment."""
     profile = F.array_sort(F.collect_list(F.when(F.col("share") != 0, F.struct("category", "share"))))
     stores = profiles.groupBy("storeid", "net_sales").agg(profile.alias("profile"))
     seeds = stores.groupBy("profile").agg(F.max(F.struct("net_sales", "storeid")).alias("seed"))
-    top = [r["seed"]["storeid"] for r in seeds.orderBy(F.desc("seed")).limit(segments).collect()]
-    return profiles.sparkSession.createDataFrame(list(zip(top, range(len(top)))), "storeid string, segment int")
+    return [r["seed"]["storeid"] for r in seeds.orderBy(F.desc("seed")).limit(segments).collect()]
 
 
-def _distances(profiles: DataFrame, assigned: DataFrame, count: int) -> DataFrame:
+def _squares(profiles: DataFrame, assigned: DataFrame, sizes: dict[int, int]) -> DataFrame:
     """``storeid``, ``net_sales`` and ``squares``: squared distances to the mean profile of each segment."""
-    sizes = {r["segment"]: r["count"] for r in assigned.groupBy("segment").count().collect()}
 
     def mean(n: int) -> Column:
         return F.coalesce(F.sum(F.when(F.col("segment") == n, F.col("share"))), F.lit(0.0)) / sizes[n]
 
-    centres = profiles.join(assigned, "storeid").groupBy("category").agg(
-        *[mean(n).alias(f"c{n}") for n in range(count)]).checkpoint()
-    norms = centres.agg(*[F.sum(F.col(f"c{n}") ** 2) for n in range(count)]).first()
+    centres = profiles.join(assigned.select("storeid", "segment"), "storeid").groupBy("category").agg(
+        *[mean(n).alias(f"c{n}") for n in sizes]).checkpoint()
+    norms = centres.agg(*[F.sum(F.col(f"c{n}") ** 2) for n in sizes]).first()
     share = F.col("share")
     squares = [F.greatest(F.lit(0.0), F.sum(share * (share - 2 * F.coalesce(f"c{n}", F.lit(0.0)))) + norms[n])
-               for n in range(count)]
+               for n in sizes]
     return profiles.join(centres, "category", "left").groupBy("storeid", "net_sales").agg(
         F.array(*squares).alias("squares"))
 
@@ -72,31 +70,33 @@ def segment_stores(tables: SalesTables, segments: int = SEGMENTS) -> DataFrame:
     """
     shared_dir(tables.sales.sparkSession)
     profiles = store_profiles(tables).checkpoint()
-    assigned = _first_segments(profiles, segments)
-    count = assigned.count()
-    if not count:
+    seeds = _first_segments(profiles, segments)
+    if not seeds:
         return profiles.select("storeid", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"), "net_sales")
+    assigned = profiles.sparkSession.createDataFrame(list(zip(seeds, range(len(seeds)))), "storeid string, segment int")
+    sizes = dict.fromkeys(range(len(seeds)), 1)
     while True:
-        found = _distances(profiles, assigned, count).join(assigned, "storeid", "left")
-        least = F.array_min("squares")
-        own = F.get("squares", F.col("segment"))
+        found = _squares(profiles, assigned, sizes).join(assigned.select("storeid", "segment"), "storeid", "left")
+        least, own = F.array_min("squares"), F.get("squares", F.col("segment"))
         stays = F.coalesce(own <= least + _NEARER, F.lit(False))
         nearest = (F.array_position("squares", least) - 1).cast("int")
-        found = found.select("storeid", "net_sales", F.col("segment").alias("before"), least.alias("least"),
-                             F.when(stays, F.col("segment")).otherwise(nearest).alias("segment"),
-                             F.sqrt(F.when(stays, own).otherwise(least)).alias("distance")).checkpoint()
-        if found.where(~F.col("before").eqNullSafe(F.col("segment"))).isEmpty():
-            return found.select("storeid", (F.col("segment") + 1).alias("segment"), "distance", "net_sales")
-        assigned = _without_gaps(found, count)
-
-
-def _without_gaps(found: DataFrame, count: int) -> DataFrame:
-    """(``storeid``, ``segment``), a segment that lost all stores taking the one farthest from its centre."""
-    used = {r["segment"] for r in found.select("segment").distinct().collect()}
-    empty = sorted(set(range(count)) - used)
+        assigned = found.select(
+            "storeid", "net_sales", (~stays).alias("moves"), F.when(stays, F.col("segment")).otherwise(nearest).alias("segment"),
+            F.sqrt(F.when(stays, own).otherwise(least)).alias("distance")).checkpoint()
+        counts = {r["segment"]: r for r in assigned.groupBy("segment").agg(
+            F.count("*").alias("stores"), F.max("moves").alias("moves")).collect()}
+        if not any(r["moves"] for r in counts.values()):
+            return assigned.select("storeid", (F.col("segment") + 1).alias("segment"), "distance", "net_sales")
+        empty = [n for n in sizes if n not in counts]
+        if empty:
+            assigned = _refilled(assigned, empty)
+            counts = {r["segment"]: r for r in assigned.groupBy("segment").agg(F.count("*").alias("stores")).collect()}
+        sizes = {n: counts[n]["stores"] for n in sizes}
+
+
+def _refilled(assigned: DataFrame, empty: list[int]) -> DataFrame:
+    """``assigned`` with the stores farthest from their centres in the segments that lost all theirs."""
     segment = F.col("segment")
-    if empty:
-        far = found.orderBy(F.desc("least"), "storeid").limit(len(empty)).collect()
-        for row, number in zip(far, empty):
-            segment = F.when(F.col("storeid") == row["storeid"], number).otherwise(segment)
-    return found.select("storeid", segment.alias("segment"))
+    for row, number in zip(assigned.orderBy(F.desc("distance"), "storeid").limit(len(empty)).collect(), empty):
+        segment = F.when(F.col("storeid") == row["storeid"], number).otherwise(segment)
+    return assigned.withColumn("segment", segment)
