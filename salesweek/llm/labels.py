@@ -19,5 +19,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, doc_id: str, text: str,
         F.max(label).cast("bigint").alias("label"))
     share = int(_PARTS * min(1.0, most / max(1, known.count())))
     chosen = known.where(F.pmod(F.xxhash64("id"), F.lit(_PARTS)) < share)
-    return docs.join(small_or_plain(chosen), docs[doc_id] == chosen["id"]).select(
-        docs[text].alias("text"), "label")
+    texts = docs.select(docs[doc_id].alias("id"), docs[text].alias("text"))
+    return texts.join(small_or_plain(chosen), "id").select("text", "label")

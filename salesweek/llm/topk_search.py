@@ -110,10 +110,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     Both tables have ``id`` and ``vector``, an array of whole numbers; vectors are of one length.
     Each query is itself a row of ``vectors``, and that row is no candidate; another row with the
-    same id is. Ties go to the smaller id, and with fewer candidates all are returned. Returns
-    ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Sums below 2^53 are exact.
+    same id is. Rows without an id take no part. Ties go to the smaller id, and with fewer
+    candidates all are returned. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
+    Sums below 2^53 are exact.
     """
     context = vectors.sparkSession.sparkContext
+    vectors, queries = (rows.where(rows["id"].isNotNull()) for rows in (vectors, queries))
     found = []
     for chunk in batched(queries.toLocalIterator(), CHUNK):
         asked = context.broadcast(np.array([r["vector"] for r in chunk], np.float64))
