@@ -2,7 +2,10 @@
 
 Listed rules decide first. Every other URL is judged by its template: per host, path segments
 that vary become wildcards, sibling branches with the same shape and statistically similar labels
-are merged, and a template is rejected when its smoothed share of blocked labels is too high.
+are merged, and a template is rejected when its smoothed share of blocked labels is too high. A
+template without labels is judged by its labelled siblings and by the same template on hosts of
+the same site. Each of those counts as one label, however many pages it has, so that a rule for
+a single branch does not spread to all others.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ REJECT_FROM = 0.5
 PRIOR_LABELS, PRIOR_SHARE = 4.0, 0.1
 #: Standard errors within which a branch's labels are like its siblings'.
 LIKE_SIBLINGS = 2.0
+#: The last two names of a host, or three below endings such as co.uk; nothing for an IP address.
+SITE = r"[^.]+\.((co|com|org|net|ac|edu|gov)\.[a-z]{2}|[^.\d][^.]*)$"
 
 
 @dataclass(frozen=True)
@@ -72,7 +77,8 @@ def template_verdicts(labelled: DataFrame) -> DataFrame:
     """(``host``, ``path``, ``template``, ``purity``, ``learned``) for every different URL path.
 
     ``labelled`` has ``host``, ``path`` and ``blocked``: 1, 0 or null for unlabelled pages.
-    ``purity`` is the smoothed share of blocked labels, of the merged branches if merged.
+    ``purity`` is the smoothed share of blocked labels, of the merged branches if merged. Without
+    labels, it is that of the labelled siblings and of the template on the site's other hosts.
     """
     paths = saved(labelled.groupBy("host", "path").agg(
         F.count("blocked").alias("labels"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad")))
@@ -80,16 +86,25 @@ def template_verdicts(labelled: DataFrame) -> DataFrame:
     leaves = rows.groupBy("host", "template").agg(F.sum("labels").alias("labels"), F.sum("bad").alias("bad"))
     # Siblings: the same host and shape, with the first segment left open.
     shape = F.struct("host", F.regexp_replace("template", "^/[^/]*", "/?").alias("open"))
-    leaves = leaves.withColumn("shape", shape)
-    pools = leaves.groupBy("shape").agg(F.sum("labels").alias("all_labels"), F.sum("bad").alias("all_bad"))
+    found = F.regexp_extract("host", SITE, 0)
+    site = F.struct(F.when(found == "", F.col("host")).otherwise(found).alias("site"), "template")
+    own = F.try_divide("bad", "labels")
+    leaves = leaves.withColumn("shape", shape).withColumn("site", site).withColumn("own", own)
+    pools = leaves.groupBy("shape").agg(
+        F.sum("labels").alias("all_labels"), F.sum("bad").alias("all_bad"),
+        F.count("own").alias("siblings"), F.coalesce(F.sum("own"), F.lit(0.0)).alias("bad_siblings"))
+    hosts = leaves.groupBy("site").agg(
+        F.count("own").alias("hosts"), F.coalesce(F.sum("own"), F.lit(0.0)).alias("bad_hosts"))
     share = F.try_divide("all_bad", "all_labels")
     error = F.sqrt(F.try_divide(share * (1 - share) + 0.01, F.col("labels")))
-    alike = (F.col("labels") > 0) & (F.abs(F.try_divide("bad", "labels") - share) <= LIKE_SIBLINGS * error)
-    merged = F.coalesce(alike, F.lit(False))
-    labels = F.when(merged, F.col("all_labels")).otherwise(F.col("labels"))
-    bad = F.when(merged, F.col("all_bad")).otherwise(F.col("bad"))
+    alike = (F.col("labels") > 0) & (F.abs(F.col("own") - share) <= LIKE_SIBLINGS * error)
+    merged, unlabelled = F.coalesce(alike, F.lit(False)), F.col("labels") == 0
+    labels = F.when(merged, F.col("all_labels")).when(
+        unlabelled, F.col("siblings") + F.col("hosts")).otherwise(F.col("labels"))
+    bad = F.when(merged, F.col("all_bad")).when(
+        unlabelled, F.col("bad_siblings") + F.col("bad_hosts")).otherwise(F.col("bad"))
     purity = (bad + PRIOR_LABELS * PRIOR_SHARE) / (labels + PRIOR_LABELS)
-    judged = spread_join(leaves, pools, "shape", F.col("template")).select(
+    judged = spread_join(spread_join(leaves, pools, "shape", F.col("template")), hosts, "site", F.col("host")).select(
         F.struct("host", "template").alias("node"), purity.alias("purity"),
         F.when(purity >= REJECT_FROM, "block").otherwise("allow").alias("learned"))
     return spread_join(rows.withColumn("node", F.struct("host", "template")), judged, "node", F.col("path")).select(
@@ -100,7 +115,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], page_id: str = "page_id"
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``template`` for every row.
 
     Of the rules that fit, the longest decides. Pages that a rule decides are the labels from which
-    the templates of the same host learn. A null URL, or one without ``://``, has an empty host and
+    the templates learn. A null URL, or one without ``://``, has an empty host and
     path and is judged like any other.
     """
     host, path = url_parts(F.col("url"))

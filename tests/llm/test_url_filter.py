@@ -6,9 +6,9 @@ RULES = (Rule("net/", "block"), Rule("ok.net/en/", "allow"), Rule("shop.com/ads/
 SCHEMA = "page_id long, url string, host string"
 
 
-def judge(spark, urls):
+def judge(spark, urls, rules=RULES):
     rows = spark.createDataFrame([(n, u, "x") for n, u in enumerate(urls)], SCHEMA)
-    return {r["page_id"]: r for r in judge_urls(rows, RULES).collect()}
+    return {r["page_id"]: r for r in judge_urls(rows, rules).collect()}
 
 
 def test_rules_and_parts(spark):
@@ -41,5 +41,23 @@ def test_templates_learn_from_labelled_pages(spark):
     assert found[len(ads) + 41]["verdict"] == "block"
 
 
+def test_templates_without_labels_follow_siblings_and_hosts_of_the_site(spark):
+    sections = [f"bets.com/{name}/" for name in ("slots", "poker", "bingo", "dice", "lotto")]
+    hosts = [f"{name}.mall.co.uk/promo/" for name in ("a", "b", "c", "d", "e")]
+    rules = [Rule(name, "block") for name in (*sections, *hosts, "news.com/ads/")]
+    unruled = {
+        "http://bets.com/roulette/1": "block",  # five blocked siblings
+        "http://f.mall.co.uk/promo/1": "block",  # blocked on five hosts of the site
+        "http://f.mall.co.uk/help/1": "allow",
+        "http://other.co.uk/promo/1": "allow",  # another site
+        "http://news.com/world/1": "allow",  # one blocked sibling says little, however many pages it has
+    }
+    urls = [*unruled, *(f"http://{name}{n}" for name in (*sections, *hosts) for n in range(2)),
+            *(f"http://news.com/ads/{n}" for n in range(50))]
+    found = judge(spark, urls, rules)
+    assert [found[n]["rule"] for n in range(len(unruled))] == [None] * len(unruled)
+    assert {url: found[n]["verdict"] for n, url in enumerate(unruled)} == unruled
+
+
 def test_empty_table(spark):
     assert judge(spark, []) == {}
