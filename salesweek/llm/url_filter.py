@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from salesweek.llm.frames import saved, spread_join
 
 #: Different segments after the same beginning, from which on they count as variable.
 MOST_BRANCHES = 20
-#: Levels of the tree; deeper segments form one last, variable segment.
+#: Levels of the tree that are built before paths without further branches leave.
 LEVELS = 4
 #: Share of blocked labels from which on a template is rejected.
 REJECT_FROM = 0.5
@@ -55,22 +56,29 @@ def url_parts(url: Column) -> tuple[Column, Column]:
 
 def _templates(paths: DataFrame) -> DataFrame:
     """``paths`` (``host``, ``path`` and labels) with ``template``, built from the root down."""
-    parts = F.split(F.regexp_replace("path", "^/", ""), "/")
+    # Numbers vary by nature; other segments when too many follow the same beginning.
+    parts = F.transform(F.split(F.regexp_replace("path", "^/", ""), "/"),
+                        lambda part: F.when(part.rlike(r"\d"), "*").otherwise(part))
     rows = paths.withColumn("parts", parts).withColumn("template", F.lit(""))
-    for level in range(1, LEVELS + 1):
-        segment = F.get("parts", F.lit(level - 1))
-        if level == LEVELS:
-            segment = F.when(F.size("parts") > LEVELS, "*").otherwise(segment)
-        # Numbers vary by nature; other segments when too many follow the same beginning.
-        segment = F.when(segment.rlike(r"\d"), "*").otherwise(segment)
-        rows = rows.withColumn("segment", segment).withColumn("node", F.struct("host", "template"))
-        branches = (rows.select("node", "segment").distinct().groupBy("node")
-                    .agg(F.count("segment").alias("branches")))
-        rows = spread_join(rows, branches, "node", F.col("path")).withColumn(
-            "template", F.concat("template", F.when(F.col("segment").isNull(), "").otherwise(F.concat(
-                F.lit("/"), F.when(F.col("branches") > MOST_BRANCHES, "*").otherwise(F.col("segment"))))))
-        rows = rows.drop("segment", "node", "branches")
-    return rows.drop("parts")
+    done, level = [], 0
+    while not done or not rows.isEmpty():
+        for level in range(level + 1, level + LEVELS + 1):
+            rows = rows.withColumn("segment", F.get("parts", F.lit(level - 1))).withColumn(
+                "node", F.struct("host", "template"))
+            branches = (rows.groupBy("node", "segment").agg(F.count("*").alias("paths")).groupBy("node")
+                        .agg(F.count("segment").alias("branches"), F.sum("paths").alias("paths")))
+            rows = spread_join(rows.drop("paths"), branches, "node", F.col("path")).withColumn(
+                "template", F.concat("template", F.when(F.col("segment").isNull(), "").otherwise(F.concat(
+                    F.lit("/"), F.when(F.col("branches") > MOST_BRANCHES, "*").otherwise(F.col("segment"))))))
+            rows = rows.drop("segment", "node", "branches")
+        rows = saved(rows)
+        # A path that is alone below its beginning has no more branches to compare.
+        rest = F.slice("parts", level + 1, F.greatest(F.size("parts") - level, F.lit(0)))
+        over = (F.size("parts") <= level) | (F.col("paths") == 1)
+        done.append(rows.where(over).withColumn("template", F.concat(
+            "template", F.when(F.size(rest) > 0, "/").otherwise(""), F.array_join(rest, "/"))).drop("parts", "paths"))
+        rows = rows.where(~over)
+    return reduce(DataFrame.unionAll, done)
 
 
 def template_verdicts(labelled: DataFrame) -> DataFrame:
@@ -82,7 +90,7 @@ def template_verdicts(labelled: DataFrame) -> DataFrame:
     """
     paths = saved(labelled.groupBy("host", "path").agg(
         F.count("blocked").alias("labels"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad")))
-    rows = saved(_templates(paths))
+    rows = _templates(paths)
     leaves = rows.groupBy("host", "template").agg(F.sum("labels").alias("labels"), F.sum("bad").alias("bad"))
     # Siblings: the same host and shape, with the first segment left open.
     shape = F.struct("host", F.regexp_replace("template", "^/[^/]*", "/?").alias("open"))

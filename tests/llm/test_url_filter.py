@@ -37,7 +37,7 @@ def test_templates_learn_from_labelled_pages(spark):
     assert {found[n]["template"] for n in range(len(ads))} == {"/ads/*/banner"}
     assert {found[len(ads) + n]["template"] for n in range(40)} == {"/news/*"}
     assert {found[len(ads) + n]["verdict"] for n in range(40)} == {"allow"}
-    assert found[len(ads) + 40]["template"] == "/a/b/c/*"
+    assert found[len(ads) + 40]["template"] == "/a/b/c/d/e/f/g/*"
     assert found[len(ads) + 41]["verdict"] == "block"
 
 
@@ -59,5 +59,14 @@ def test_templates_without_labels_follow_siblings_and_hosts_of_the_site(spark):
     assert {url: found[n]["verdict"] for n, url in enumerate(unruled)} == unruled
 
 
+def test_branches_far_below_the_root_are_judged_apart(spark):
+    start = "deep.com/a/b/c/d/e"
+    rules = [Rule(f"{start}/bad/", "block"), Rule(f"{start}/good/", "allow")]
+    names = [chr(97 + a) + chr(97 + b) for a in range(5) for b in range(5)]
+    found = judge(spark, [f"http://{start}/{kind}/{name}/x" for kind in ("bad", "good") for name in names], rules)
+    assert {(r["template"], r["verdict"]) for r in found.values()} == {
+        ("/a/b/c/d/e/bad/*/x", "block"), ("/a/b/c/d/e/good/*/x", "allow")}
+
+
 def test_empty_table(spark):
     assert judge(spark, []) == {}
