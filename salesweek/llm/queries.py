@@ -9,12 +9,13 @@ from salesweek.llm.exact_dedup import label_copies
 from salesweek.llm.mixing import schedule
 from salesweek.llm.packing import pack
 from salesweek.llm.quality_votes import learn_voters, score_quality
-from salesweek.llm.resharding import reshard
+from salesweek.llm.resharding import reshard, rewrite_changed
 from salesweek.llm.section_tokens import count_section_tokens
 from salesweek.llm.simhash_dedup import near_duplicates
 from salesweek.llm.topk_search import top_k, usable
 from salesweek.llm.toxicity import learn_lexicon, score_toxicity
 from salesweek.llm.url_filter import Rule, judge_urls
+from salesweek.session import new_work_path
 
 SHARDS = 16
 URL_RULES = (Rule("net/", "block"), Rule("example.net/en/", "allow"), Rule("example.com/de/", "block"),
@@ -40,16 +41,23 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
 def reshard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents dealt to 16 shards of near equal size, most of them left where they are.
 
-    A document's size is its text's UTF-8 bytes and 1; its old shard is its file.
+    A document's size is its text's UTF-8 bytes and 1; its old shard is its file. Shards that change
+    are written to the shared folder with all columns, and the rows are read from there; the others
+    are read from the files they keep.
     """
     text = F.coalesce("text", F.lit(""))
+    size = (F.octet_length(text) + 1).cast("bigint")
     docs = read(spark, folder, "documents").select(
-        "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("position"))
-    return reshard(docs, SHARDS, "file", "position", "size").select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+        "*", size.alias("size"), F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.row_index").alias("position"))
+    placed = reshard(docs, SHARDS, "file", "position", "size")
+    path = new_work_path(spark, "shards")
+    changed = rewrite_changed(placed, "file", path)
+    written = spark.read.schema(placed.schema).parquet(path)
+    kept = placed.join(F.broadcast(changed), "shard", "left_anti")
+    return written.unionByName(kept).select(
+        "doc_id", size.alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def section_tokens(spark: SparkSession, folder: str) -> DataFrame:

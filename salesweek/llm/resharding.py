@@ -101,6 +101,6 @@ def rewrite_changed(placed: DataFrame, old: str, folder: str) -> DataFrame:
             .join(placed.groupBy(F.col(old).alias("one")).agg(F.count_distinct("shard").alias("news")), "one")
             .where("olds = 1 and news = 1").select("shard"))
     changed = placed.join(F.broadcast(kept), "shard", "left_anti")
-    runs = changed.repartition("shard", F.floor(F.col("slot") / 1_000_000)).sortWithinPartitions("shard", "slot")
+    runs = changed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     runs.write.partitionBy("shard").parquet(folder)
     return changed.select("shard").distinct()

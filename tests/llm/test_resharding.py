@@ -2,8 +2,11 @@
 
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
+from salesweek.llm.queries import reshard_documents
 from salesweek.llm.resharding import least_moves, reshard, rewrite_changed
+from salesweek.session import shared_dir
 
 SCHEMA = "file string, position long, size long, block string"
 
@@ -45,5 +48,18 @@ def test_only_changed_shards_are_written(spark, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/new").count() == 60
 
 
+def test_documents_are_written_to_their_new_shards(spark, scratch_dir):
+    docs = spark.range(300).selectExpr("id AS doc_id", "repeat('word ', int(id % 7)) AS text", "'web' AS source")
+    docs.coalesce(1).write.parquet(f"{scratch_dir}/documents.parquet")
+    folder = Path(shared_dir(spark).removeprefix("file:"))
+    before = set(folder.glob("shards-*"))
+    rows = reshard_documents(spark, scratch_dir).collect()
+    [new] = set(folder.glob("shards-*")) - before
+    written = spark.read.parquet(str(new))
+    assert sorted((r["doc_id"], r["shard"], r["slot"]) for r in rows) == sorted(
+        tuple(r) for r in written.select("doc_id", "shard", "slot").collect())
+    assert sorted(map(tuple, written.select(docs.columns).collect())) == sorted(map(tuple, docs.collect()))
+
+
 def test_empty_table(spark):
     assert reshard(spark.createDataFrame([], SCHEMA), 4, "file", "position", "size").count() == 0
