@@ -8,7 +8,6 @@ pieces that nearly fill the share of their class, which keeps padding small.
 
 from __future__ import annotations
 
-import zlib
 from functools import lru_cache
 
 import pyarrow as pa
@@ -16,13 +15,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesweek.llm.frames import map_batches, saved
+from salesweek.llm.frames import map_batches, small_or_plain
 from salesweek.llm.tokens import default_ranks, load_encoding, token_ids
+from salesweek.session import new_work_path
 
 #: Tokens of padding that are better than one more cut in a document.
 CUT_COST = 8.0
-SCHEMA = pa.schema([(name, pa.int64()) for name in (
-    "doc_id", "start", "length", "ids_crc32", "doc_tokens", "kind", "task", "rank")])
+SCHEMA = pa.schema([(name, pa.binary() if name == "ids" else pa.int64()) for name in (
+    "doc_id", "start", "length", "ids", "doc_tokens", "kind", "task", "rank")])
 
 
 @lru_cache
@@ -58,7 +58,7 @@ def cut_documents(docs: DataFrame, doc_id: str, text: str, capacity: int, end_id
                 for length in (*[capacity] * (total // capacity), *cuts[total % capacity]):
                     kind = capacity // length
                     ranks[kind] = rank = ranks.get(kind, -1) + 1
-                    rows.append((key, start, length, zlib.crc32(ids[start:start + length]), total,
+                    rows.append((key, start, length, ids[start:start + length].tobytes(), total,
                                  kind, task, rank))
                     start += length
             return dict(zip(SCHEMA.names, map(list, zip(*rows)))) if rows else {n: [] for n in SCHEMA.names}
@@ -98,24 +98,28 @@ def pack(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", capacity:
 
     A document is the ids of its text (null: none) and ``end_id``; each id lies in one piece.
     Returns one row per piece: ``doc_id``, ``start`` and ``length`` in the document's ids,
-    ``ids_crc32`` of the ids as little-endian unsigned 32-bit numbers, ``doc_tokens``,
+    ``ids`` as little-endian unsigned 32-bit numbers in one binary value, ``doc_tokens``,
     ``sequence_id`` and ``offset`` in the sequence, without gaps. Repeated rows are packed each;
     an empty table gives an empty result.
     """
-    pieces = saved(cut_documents(docs, doc_id, text, capacity, end_id, ranks_file or default_ranks()))
+    spark = docs.sparkSession
+    pieces = cut_documents(docs, doc_id, text, capacity, end_id, ranks_file or default_ranks())
+    # Ids compress well in Parquet; a checkpoint would keep them at full size.
+    path = new_work_path(spark, "pieces")
+    pieces.write.option("compression", "zstd").parquet(path)
+    pieces = spark.read.schema(pieces.schema).parquet(path)
     tasks = pieces.groupBy("kind", "task").agg(F.count("*").alias("pieces"))
     before = F.sum("pieces").over(Window.partitionBy("kind").orderBy("task")) - F.col("pieces")
     tasks = tasks.withColumn("before", before).drop("pieces")
     # At most one row for each class, of which there are fewer than twice the capacity's root.
     counts = {r["kind"]: r["pieces"] for r in pieces.groupBy("kind").agg(F.count("*").alias("pieces")).collect()}
     full, rest = plan_sequences(counts, capacity)
-    spark = docs.sparkSession
     full = spark.createDataFrame(full, "kind long, filled long, first long")
     rest = spark.createDataFrame(rest, "kind long, place long, shared long")
-    placed = (pieces.join(tasks, ["kind", "task"]).withColumn("place", F.col("before") + F.col("rank"))
+    placed = (pieces.join(small_or_plain(tasks), ["kind", "task"]).withColumn("place", F.col("before") + F.col("rank"))
               .join(F.broadcast(full), "kind").join(F.broadcast(rest), ["kind", "place"], "left"))
     sequence = F.coalesce("shared", F.col("first") + F.floor(F.col("place") / F.col("kind")))
     inside = Window.partitionBy("sequence_id").orderBy("kind", "place")
     return placed.withColumn("sequence_id", sequence).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
+        "doc_id", "start", "length", "ids", "doc_tokens", "sequence_id",
         (F.sum("length").over(inside) - F.col("length")).alias("offset"))

@@ -110,5 +110,6 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's tokens packed into sequences of 2,048."""
-    return pack(read(spark, folder, "documents"))
+    """Every document's tokens packed into sequences of 2,048, with a checksum of each piece's ids."""
+    return pack(read(spark, folder, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -14,4 +14,6 @@ def test_stages_keep_columns_and_pack_everything(spark, sf0001):
             assert docs.count() == docs.select("doc_id").distinct().count()
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, sf0001)
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
-    assert corpus_pipeline.run(spark, sf0001).count() == packed.count()
+    written = corpus_pipeline.run(spark, sf0001)
+    assert written.count() == packed.count()
+    assert written.where("octet_length(ids) = 4 * length").count() == packed.count()

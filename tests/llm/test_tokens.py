@@ -1,7 +1,6 @@
 """Packing and section counts by exact round trips through the tokenizer."""
 
 import os
-import zlib
 from array import array
 from collections import defaultdict
 
@@ -35,7 +34,7 @@ def test_every_token_lies_in_one_piece_of_a_gapless_sequence(spark, encode):
         for p in sorted(by_doc[n], key=lambda p: p["start"]):
             assert p["start"] == at and p["doc_tokens"] == len(ids)
             at += p["length"]
-            assert p["ids_crc32"] == zlib.crc32(array("I", ids[p["start"]:at]).tobytes())
+            assert array("I", bytes(p["ids"])).tolist() == ids[p["start"]:at]
         assert at == len(ids)
     for sequence in by_sequence.values():
         at = 0
