@@ -51,7 +51,7 @@ def cut_documents(docs: DataFrame, doc_id: str, text: str, capacity: int, end_id
         def cut(batch: dict[str, list]) -> dict[str, list]:
             rows = []
             for key, value in zip(batch["id"], batch["text"]):
-                ids = token_ids(encoding, value or "")
+                ids = token_ids(encoding, value or "", special=True)
                 ids.append(end_id)
                 total = len(ids)
                 start = 0
@@ -96,7 +96,8 @@ def pack(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", capacity:
          ranks_file: str | None = None) -> DataFrame:
     """Pack all documents into sequences of at most ``capacity`` tokens.
 
-    A document is the ids of its text (null: none) and ``end_id``; each id lies in one piece.
+    A document is the ids of its text (null: none) and ``end_id``; each id lies in one piece. In a
+    text, ``<|endoftext|>`` is the special token of that name.
     Returns one row per piece: ``doc_id``, ``start`` and ``length`` in the document's ids,
     ``ids`` as little-endian unsigned 32-bit numbers in one binary value, ``doc_tokens``,
     ``sequence_id`` and ``offset`` in the sequence, without gaps. Repeated rows are packed each;

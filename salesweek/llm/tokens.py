@@ -12,6 +12,10 @@ import tiktoken
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: Marks the end of a text in web documents; the vocabulary has one id for it, outside the ranks.
+END_OF_TEXT = {"<|endoftext|>": 50256}
+
+
 def default_ranks() -> str:
     """The 50,000-entry vocabulary's rank file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -21,9 +25,9 @@ def load_encoding(ranks_file: str) -> tiktoken.Encoding:
     """The encoding of a rank file, which every executor must be able to read."""
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=END_OF_TEXT)
 
 
-def token_ids(encoding: tiktoken.Encoding, text: str) -> array:
-    """Ids as unsigned 32-bit numbers; strings of special tokens are ordinary text."""
-    return array("I", encoding.encode_ordinary(text))
+def token_ids(encoding: tiktoken.Encoding, text: str, special: bool = False) -> array:
+    """Ids as unsigned 32-bit numbers. Strings of special tokens get their own id if ``special``, else they are text."""
+    return array("I", encoding.encode(text, allowed_special="all") if special else encoding.encode_ordinary(text))

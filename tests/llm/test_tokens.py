@@ -10,20 +10,26 @@ from tokenizers import Tokenizer
 from salesweek.llm.packing import pack, piece_cuts, plan_sequences
 from salesweek.llm.section_tokens import count_section_tokens
 
-TEXTS = [None, "", "one", "Ein Satz über Äpfel.\n\nNoch einer  mit   Lücken \n", "<|endoftext|> stays text", "日本語\n😀 ok",
+TEXTS = [None, "", "one", "Ein Satz über Äpfel.\n\nNoch einer  mit   Lücken \n", "<|endoftext|> stays text", "two  <|endoftext|>\n\n<|endoftext|><|endoftext|", "日本語\n😀 ok",
          "word " * 9000, *[f"line {n}\n" * n for n in range(200)], *["same text"] * 50]
 SCHEMA = "doc_id long, text string, length string"
 
 
+def encoder(special_as_text):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    if special_as_text:
+        tokenizer.encode_special_tokens = True
+    return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
 @pytest.fixture(scope="module")
 def encode():
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
+    return encoder(special_as_text=True)
 
 
-def test_every_token_lies_in_one_piece_of_a_gapless_sequence(spark, encode):
+def test_every_token_lies_in_one_piece_of_a_gapless_sequence(spark):
+    encode = encoder(special_as_text=False)
+    assert encode("a <|endoftext|>\n")[-2] == 50256
     pieces = pack(spark.createDataFrame([(n, t, "x") for n, t in enumerate(TEXTS)], SCHEMA).repartition(7)).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
