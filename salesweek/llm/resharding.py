@@ -43,8 +43,9 @@ def least_moves(sizes: dict[str, int], kept_as: dict[str, int], capacities: list
 def place_blocks(blocks: list[tuple[str, int, int, int]], shards: int) -> list[tuple[str, int, int, int]]:
     """(old shard, block, new shard, first slot) for blocks (old shard, block, bytes, rows).
 
-    New shards have equal capacities. The first old shards, by name, stay as the new ones. Each
-    old shard's blocks go, largest first, to the transfer with the most bytes still to send.
+    New shards have equal capacities. The largest old shards stay as the new ones, as that saves
+    most bytes. Each old shard's blocks go, largest first, to the transfer with the most bytes
+    still to send.
     """
     sizes: dict[str, int] = defaultdict(int)
     by_shard = defaultdict(list)
@@ -52,7 +53,8 @@ def place_blocks(blocks: list[tuple[str, int, int, int]], shards: int) -> list[t
         sizes[old] += size
         by_shard[old].append((size, block, rows))
     olds = sorted(sizes)
-    flow = least_moves({o: sizes[o] for o in olds}, {o: n for n, o in enumerate(olds[:shards])},
+    stay = sorted(sorted(olds, key=lambda o: -sizes[o])[:shards])
+    flow = least_moves({o: sizes[o] for o in olds}, {o: n for n, o in enumerate(stay)},
                        [sum(sizes.values()) / shards] * shards)
     transfers = defaultdict(list)
     for (old, new), size in flow.items():

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 from salesweek.llm.queries import reshard_documents
-from salesweek.llm.resharding import least_moves, reshard, rewrite_changed
+from salesweek.llm.resharding import least_moves, place_blocks, reshard, rewrite_changed
 from salesweek.session import shared_dir
 
 SCHEMA = "file string, position long, size long, block string"
@@ -39,6 +39,15 @@ def test_near_equal_bytes_and_few_moves(spark):
     assert moved <= sum(max(0, b - mean) for b in before.values()) + 6 * 400
 
 
+def test_the_largest_of_many_old_shards_stay():
+    sizes = {f"f{n:02}": 10 if n < 4 else 100 for n in range(20)}
+    blocks = [(old, block, 1, 1) for old, size in sizes.items() for block in range(size)]
+    moved = Counter()
+    for old, _, new, _ in place_blocks(blocks, 16):
+        moved[old] += new != int(old[1:]) - 4
+    assert sum(moved.values()) <= 40 + 16
+
+
 def test_only_changed_shards_are_written(spark, scratch_dir):
     rows = [("f0", n, 10, "x") for n in range(30)] + [("f1", n, 10, "x") for n in range(50)] + [
         ("f2", n, 10, "x") for n in range(10)]
