@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesweek.llm.byte_pairs import decode_texts, encode_texts, text_checksums
 from salesweek.llm.exact_dedup import label_copies
+from salesweek.llm.hard_negatives import mine_hard_negatives, whole_vectors
 from salesweek.llm.mixing import schedule
 from salesweek.llm.packing import pack
 from salesweek.llm.quality_votes import learn_voters, score_quality
 from salesweek.llm.resharding import reshard, rewrite_changed
 from salesweek.llm.section_tokens import count_section_tokens
 from salesweek.llm.simhash_dedup import near_duplicates
+from salesweek.llm.spelling import count_words, spelling_variants
 from salesweek.llm.topk_search import top_k, usable
 from salesweek.llm.toxicity import learn_lexicon, score_toxicity
 from salesweek.llm.url_filter import Rule, judge_urls
@@ -113,3 +116,26 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens packed into sequences of 2,048, with a checksum of each piece's ids."""
     return pack(read(spark, folder, "documents")).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token ids and the text decoded from them, as counts and checksums."""
+    return text_checksums(decode_texts(encode_texts(read(spark, folder, "documents"))))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector, mined from all vectors.
+
+    Every seventh vector is given the next label, so that labels are not simply nearness.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read(spark, folder, "embeddings").select("vec_id", label.alias("label"), "embedding")
+    return mine_hard_negatives(whole_vectors(vectors, "vec_id", "label", "embedding"), F.col("id") % 50 == 0)
+
+
+def word_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every frequent word of the documents with the more frequent spelling that it is a variant of.
+
+    One in 97 uses of a word in a document loses a letter, so that there are known variants.
+    """
+    return spelling_variants(count_words(read(spark, folder, "documents"), typo_every=97))
