@@ -28,9 +28,11 @@ from salesweek.llm.frames import map_batches
 #: How byte-level vocabularies cut a text before merging.
 PIECES = regex.compile(r"""'(?:s|t|re|ve|m|ll|d)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s++""")
 #: Pieces whose ids a worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 #: Characters of text encoded together.
-_TOGETHER = 2_000_000
+_TOGETHER = 1_000_000
+#: Rows in Python at once.
+_ROWS = 500
 #: Longest piece in bytes that is encoded together with others.
 _SHORT = 32
 _NONE = 2**31 - 1
@@ -231,21 +233,29 @@ def _groups(texts: Sequence[str | None]) -> Iterator[list[str]]:
     yield group
 
 
-def encode_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", vocabulary: str | None = None) -> DataFrame:
+def encode_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", vocabulary: str | None = None,
+                 decoded: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` of every row's whole text: little-endian unsigned 32-bit numbers in one binary value.
 
-    Null counts as empty text, which has no ids. Repeated rows are encoded each, a null ``doc_id``
-    stays null, other columns are ignored, and an empty table gives an empty result.
+    With ``decoded`` also ``text``, as decoded from the ids in the same pass. Null counts as empty
+    text, which has no ids. Repeated rows are encoded each, a null ``doc_id`` stays null, other
+    columns are ignored, and an empty table gives an empty result.
     """
     file = vocabulary or default_vocabulary()
+    names = [("doc_id", pa.int64()), ("ids", pa.binary()), ("text", pa.string())]
 
     def build():
         pairs = load_vocabulary(file)
-        return lambda batch: {"doc_id": batch["doc_id"], "ids": [
-            ids for group in _groups(batch["text"]) for ids in pairs.encode_all(group)]}
+
+        def encode(batch: dict[str, list]) -> dict[str, list]:
+            ids = [found for group in _groups(batch["text"]) for found in pairs.encode_all(group)]
+            out = {"doc_id": batch["doc_id"], "ids": ids}
+            return out | {"text": list(map(pairs.decode, ids))} if decoded else out
+
+        return encode
 
     chosen = docs.select(docs[f"`{doc_id}`"].cast("bigint").alias("doc_id"), docs[f"`{text}`"].alias("text"))
-    return map_batches(chosen, build, pa.schema([("doc_id", pa.int64()), ("ids", pa.binary())]))
+    return map_batches(chosen, build, pa.schema(names if decoded else names[:2]), _ROWS)
 
 
 def decode_texts(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -257,11 +267,11 @@ def decode_texts(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame
         return lambda batch: {**batch, "text": [pairs.decode(ids or b"") for ids in batch["ids"]]}
 
     return map_batches(encoded.select("doc_id", "ids"), build,
-                       pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("text", pa.string())]))
+                       pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("text", pa.string())]), _ROWS)
 
 
 def text_checksums(decoded: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` for every row of ``decode_texts``."""
+    """``doc_id``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` for every row with ``ids`` and decoded ``text``."""
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

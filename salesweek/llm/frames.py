@@ -17,8 +17,8 @@ _SQL_TYPES = {pa.int64(): "bigint", pa.int32(): "int", pa.float64(): "double",
 
 
 def map_batches(rows: DataFrame, build: Callable[[], Callable[[dict[str, list]], Mapping[str, Sequence]]],
-                schema: pa.Schema) -> DataFrame:
-    """Turn Arrow batches of ``rows`` into rows of ``schema``.
+                schema: pa.Schema, most: int | None = None) -> DataFrame:
+    """Turn Arrow batches of ``rows``, cut into pieces of ``most`` rows if given, into rows of ``schema``.
 
     ``build`` runs once per task and returns the function from a batch's columns to new columns,
     so models and vocabularies are loaded once and counters can run over a whole partition.
@@ -27,7 +27,9 @@ def map_batches(rows: DataFrame, build: Callable[[], Callable[[dict[str, list]],
     def run(batches):
         work = build()
         for batch in batches:
-            yield pa.RecordBatch.from_pydict(dict(work(batch.to_pydict())), schema=schema)
+            for at in range(0, batch.num_rows, most or max(1, batch.num_rows)):
+                piece = batch.slice(at, most)
+                yield pa.RecordBatch.from_pydict(dict(work(piece.to_pydict())), schema=schema)
 
     return rows.mapInArrow(run, ", ".join(f"`{f.name}` {_SQL_TYPES[f.type]}" for f in schema))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesweek.llm.byte_pairs import decode_texts, encode_texts, text_checksums
+from salesweek.llm.byte_pairs import encode_texts, text_checksums
 from salesweek.llm.exact_dedup import label_copies
 from salesweek.llm.hard_negatives import mine_hard_negatives, whole_vectors
 from salesweek.llm.mixing import schedule
@@ -120,7 +120,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token ids and the text decoded from them, as counts and checksums."""
-    return text_checksums(decode_texts(encode_texts(read(spark, folder, "documents"))))
+    return text_checksums(encode_texts(read(spark, folder, "documents"), decoded=True))
 
 
 def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,4 +61,5 @@ def test_rows(spark):
 
     cat = np.array([1169, 3797], "<u4").tobytes()
     assert rows == sorted([(1, 2, digest(cat), digest(b"the cat"))] * 2 + [(n, 0, digest(b""), digest(b"")) for n in (2, None)], key=str)
+    assert sorted(map(tuple, text_checksums(encode_texts(docs, decoded=True)).collect()), key=str) == rows
     assert decode_texts(encode_texts(docs.limit(0))).count() == 0
