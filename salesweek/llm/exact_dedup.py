@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesweek.llm.frames import saved, spare_name, spread_join
+from salesweek.llm.frames import quoted, saved, spare_name, spread_join
 
 #: 2^28 bits are 32 MB, broadcast to every executor, whatever the number of rows.
 MOST_BITS = 1 << 28
@@ -92,10 +92,10 @@ def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     All columns stay. Among rows that share text and smallest id, the first in the order of the
     remaining columns stays, so columns must be of types that Spark can sort.
     """
-    digest, columns = spare_name(docs, "digest"), docs.columns
+    digest, columns = spare_name(docs, "digest"), quoted(docs.columns)
     marked = docs.withColumn(digest, text_digest(F.col(text)))
     bits = filter_bits(docs.count())
     single, suspects = split_by_filter(marked, digest, repeat_filter(marked.select(digest), digest, bits), bits)
     first = F.min(F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"),
-                           F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"))).alias("first")
+                           F.struct(*columns).alias("row"))).alias("first")
     return single.select(*columns).unionByName(suspects.groupBy(digest).agg(first).select("first.row.*"))

@@ -48,6 +48,11 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def quoted(names: Sequence[str]) -> list[str]:
+    """Column names as Spark reads them whole, dots included."""
+    return [f"`{name.replace('`', '``')}`" for name in names]
+
+
 def small_or_plain(table: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     """``table`` marked for broadcast if it has at most ``most`` rows, else left to the planner."""
     return F.broadcast(table) if table.limit(most + 1).count() <= most else table

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesweek.llm.frames import saved, small_or_plain, spare_name
+from salesweek.llm.frames import quoted, saved, small_or_plain, spare_name
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_PASSES = 3
@@ -113,4 +113,4 @@ def mix_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", s
         full + F.when(at <= end, 1).otherwise(0)).cast("int")
     rows = rows.withColumn(names["pass"], F.explode(F.when(copies > 0, F.sequence(F.lit(0), copies - 1))))
     share = at / F.lit(2.0 ** 64) + 0.5
-    return rows.orderBy((turn + share) * F.coalesce(pace, F.lit(0.0)), at).select(*docs.columns)
+    return rows.orderBy((turn + share) * F.coalesce(pace, F.lit(0.0)), at).select(*quoted(docs.columns))

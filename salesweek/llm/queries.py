@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesweek.llm.byte_pairs import encode_texts, text_checksums
 from salesweek.llm.exact_dedup import label_copies
+from salesweek.llm.frames import spare_name
 from salesweek.llm.hard_negatives import mine_hard_negatives, whole_vectors
 from salesweek.llm.mixing import schedule
 from salesweek.llm.packing import pack
@@ -48,19 +49,19 @@ def reshard_documents(spark: SparkSession, folder: str) -> DataFrame:
     are written to the shared folder with all columns, and the rows are read from there; the others
     are read from the files they keep.
     """
+    docs = read(spark, folder, "documents")
     text = F.coalesce("text", F.lit(""))
-    size = (F.octet_length(text) + 1).cast("bigint")
-    docs = read(spark, folder, "documents").select(
-        "*", size.alias("size"), F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.row_index").alias("position"))
-    placed = reshard(docs, SHARDS, "file", "position", "size")
+    size, file, position, shard, slot = (spare_name(docs, name) for name in ("size", "file", "position", "shard", "slot"))
+    docs = docs.select("*", (F.octet_length(text) + 1).cast("bigint").alias(size), F.col("_metadata.file_path").alias(file),
+                       F.col("_metadata.row_index").alias(position))
+    placed = reshard(docs, SHARDS, file, position, size, shard, slot)
     path = new_work_path(spark, "shards")
-    changed = rewrite_changed(placed, "file", path)
+    changed = rewrite_changed(placed, file, path, shard, slot)
     written = spark.read.schema(placed.schema).parquet(path)
-    kept = placed.join(F.broadcast(changed), "shard", "left_anti")
+    kept = placed.join(F.broadcast(changed), shard, "left_anti")
     return written.unionByName(kept).select(
-        "doc_id", size.alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+        "doc_id", F.col(size).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"),
+        F.col(shard).alias("shard"), F.col(slot).alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
 
 
 def section_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,8 @@ from heapq import heapify, heapreplace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesweek.llm.frames import spare_name
+
 #: Blocks are at most so many, and one more for each old shard.
 MOST_BLOCKS = 65_536
 
@@ -77,32 +79,37 @@ def place_blocks(blocks: list[tuple[str, int, int, int]], shards: int) -> list[t
     return out
 
 
-def reshard(rows: DataFrame, shards: int, old: str, position: str, size: str) -> DataFrame:
+def reshard(rows: DataFrame, shards: int, old: str, position: str, size: str, shard: str = "shard",
+            slot: str = "slot") -> DataFrame:
     """``rows`` with ``shard`` (from 0) and ``slot`` (without gaps in each shard), near equal in bytes.
 
     ``old`` names a row's present shard, such as its file; ``position`` counts its rows from 0
     without gaps, and ``size`` is the row's bytes. Only sums per block reach the driver, so the
-    rows themselves are neither shuffled nor collected. Other columns stay.
+    rows themselves are neither shuffled nor collected. Other columns stay, whatever their names;
+    ``shard`` and ``slot`` must be new ones.
     """
     per_block = max(1, -(-rows.count() // MOST_BLOCKS))
     block = F.floor(F.col(position) / per_block)
-    blocks = rows.groupBy(F.col(old).alias("from"), block.alias("block")).agg(
-        F.sum(size).alias("bytes"), F.count("*").alias("rows"))
+    blocks = rows.select(F.col(old).alias("from"), block.alias("block"), F.col(size).alias("size")).groupBy("from", "block").agg(
+        F.sum("size").alias("bytes"), F.count("*").alias("rows"))
+    came, number, first = (spare_name(rows, name) for name in ("from", "block", "first"))
     placed = rows.sparkSession.createDataFrame(
-        place_blocks([tuple(r) for r in blocks.collect()], shards), "from string, block long, shard int, first long")
-    return rows.join(F.broadcast(placed), (rows[old] == placed["from"]) & (block == placed["block"])).withColumn(
-        "slot", F.col("first") + F.col(position) % per_block).drop("from", "block", "first")
+        place_blocks([tuple(r) for r in blocks.collect()], shards),
+        f"`{came}` string, `{number}` long, `{shard}` int, `{first}` long")
+    return rows.join(F.broadcast(placed), (F.col(old) == F.col(came)) & (block == F.col(number))).withColumn(
+        slot, F.col(first) + F.col(position) % per_block).drop(came, number, first)
 
 
-def rewrite_changed(placed: DataFrame, old: str, folder: str) -> DataFrame:
-    """Write the new shards whose rows change, one sub-folder each, and return their numbers.
+def rewrite_changed(placed: DataFrame, old: str, folder: str, shard: str = "shard", slot: str = "slot") -> DataFrame:
+    """Write the new shards whose rows change, one sub-folder each, and return their numbers as ``shard``.
 
     A shard that is exactly one old shard in its old order keeps its file and is not rewritten.
     """
-    kept = (placed.groupBy("shard").agg(F.count_distinct(old).alias("olds"), F.first(old).alias("one"))
-            .join(placed.groupBy(F.col(old).alias("one")).agg(F.count_distinct("shard").alias("news")), "one")
-            .where("olds = 1 and news = 1").select("shard"))
-    changed = placed.join(F.broadcast(kept), "shard", "left_anti")
-    runs = changed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    runs.write.partitionBy("shard").parquet(folder)
-    return changed.select("shard").distinct()
+    places = placed.select(F.col(shard).alias("shard"), F.col(old).alias("old"))
+    kept = (places.groupBy("shard").agg(F.count_distinct("old").alias("olds"), F.first("old").alias("one"))
+            .join(places.groupBy(F.col("old").alias("one")).agg(F.count_distinct("shard").alias("news")), "one")
+            .where("olds = 1 and news = 1").select(F.col("shard").alias(shard)))
+    changed = placed.join(F.broadcast(kept), shard, "left_anti")
+    runs = changed.repartitionByRange(shard, slot).sortWithinPartitions(shard, slot)
+    runs.write.partitionBy(shard).parquet(folder)
+    return changed.select(shard).distinct()

@@ -1,8 +1,8 @@
 """Toxicity by a weighted lexicon.
 
 Texts are folded first: lookalike letters and digits that stand for letters become plain Latin
-letters. An Aho-Corasick automaton then finds all terms in one pass. Exception phrases cancel the
-terms they contain, and the sum of weights is normalised by the text's length.
+letters. An Aho-Corasick automaton then finds all terms in one pass. Terms inside an exception phrase
+don't count, and the sum of weights is normalised by the text's length.
 
 The lexicon is learned from labelled documents. A word's evidence is the number of different
 neighbourhoods in which toxic and clean documents use it, so that copies of one document count once.
@@ -14,7 +14,9 @@ import math
 import re
 import unicodedata
 import zlib
+from bisect import bisect_right
 from dataclasses import dataclass
+from itertools import accumulate
 
 import ahocorasick
 import pyarrow as pa
@@ -66,24 +68,31 @@ class Lexicon:
     threshold: float = 1.0
 
     def automaton(self) -> ahocorasick.Automaton:
+        """Finds terms with their weight and exception phrases with None; a phrase that is a term too is an exception."""
         found = ahocorasick.Automaton()
-        weights = {f" {term} ": weight for term, weight in self.terms.items()}
-        for phrase in self.exceptions:
-            cancelled = sum(self.terms.get(word, 0.0) for word in phrase.split(" "))
-            weights[f" {phrase} "] = weights.get(f" {phrase} ", 0.0) - cancelled
-        for term, weight in weights.items():
-            found.add_word(term, (term[1:-1], weight))
-        if weights:
+        for term, weight in (self.terms | dict.fromkeys(self.exceptions)).items():
+            found.add_word(f" {term} ", (len(term), weight))
+        if len(found):
             found.make_automaton()
         return found
 
 
 def density(words: list[str], automaton: ahocorasick.Automaton) -> float:
-    """Sum of matched weights, divided by the logarithm of the number of words."""
+    """Sum of the weights of all terms outside exception phrases, divided by the logarithm of the number of words."""
     if not words or not len(automaton):
         return 0.0
-    total = sum(weight for _, (_, weight) in automaton.iter(f" {' '.join(words)} "))
-    return max(0.0, total) / math.log2(len(words) + 2)
+    terms, phrases = [], []
+    for end, (length, weight) in automaton.iter(f" {' '.join(words)} "):
+        if weight is None:
+            phrases.append((end - length, end))
+        else:
+            terms.append((end - length, end, weight))
+    if phrases:
+        phrases.sort()
+        starts, reach = [start for start, _ in phrases], list(accumulate((end for _, end in phrases), max))
+        # A term is covered if a phrase that begins no later ends no earlier.
+        terms = [t for t in terms if not (at := bisect_right(starts, t[0])) or reach[at - 1] < t[1]]
+    return max(0.0, sum(weight for _, _, weight in terms)) / math.log2(len(words) + 2)
 
 
 def _term_weights(sample: DataFrame) -> dict[str, float]:
@@ -191,10 +200,13 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, doc_id: str = "doc_id", te
 def drop_toxic(docs: DataFrame, lexicon: Lexicon, text: str = "text", limit: float = 0.5) -> DataFrame:
     """``docs`` whose score is below ``limit``, with all columns."""
 
+    # Plain names while in Python, which can't take names with dots.
+    plain, at = docs.toDF(*[f"c{n}" for n in range(len(docs.columns))]), docs.columns.index(text)
+
     def keep(batches):
         automaton = lexicon.automaton()
         for batch in batches:
-            found = [density(folded_words(t or ""), automaton) for t in batch.column(text).to_pylist()]
+            found = [density(folded_words(t or ""), automaton) for t in batch.column(at).to_pylist()]
             yield batch.filter(pa.array([d / (d + lexicon.threshold) < limit for d in found], pa.bool_()))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return plain.mapInArrow(keep, plain.schema).toDF(*docs.columns)

@@ -17,12 +17,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesweek.llm.frames import saved, spread_join
+from salesweek.llm.frames import saved, small_or_plain, spread_join
 
 #: Different segments after the same beginning, from which on they count as variable.
 MOST_BRANCHES = 20
-#: Levels of the tree that are built before paths without further branches leave.
-LEVELS = 4
 #: Share of blocked labels from which on a template is rejected.
 REJECT_FROM = 0.5
 #: Labels worth of belief that an unlabelled template is as clean as ``PRIOR_SHARE`` says.
@@ -55,30 +53,32 @@ def url_parts(url: Column) -> tuple[Column, Column]:
 
 
 def _templates(paths: DataFrame) -> DataFrame:
-    """``paths`` (``host``, ``path`` and labels) with ``template``, built from the root down."""
-    # Numbers vary by nature; other segments when too many follow the same beginning.
+    """``paths`` (``host``, ``path`` and labels) with ``template``, built from the root down.
+
+    Each round finds the first place in every path where too many segments follow the same beginning,
+    and makes it a wildcard. So rounds follow the wildcards of a path, not its length.
+    """
+    # Numbers vary by nature.
     parts = F.transform(F.split(F.regexp_replace("path", "^/", ""), "/"),
                         lambda part: F.when(part.rlike(r"\d"), "*").otherwise(part))
-    rows = paths.withColumn("parts", parts).withColumn("template", F.lit(""))
-    done, level = [], 0
-    while not done or not rows.isEmpty():
-        for level in range(level + 1, level + LEVELS + 1):
-            rows = rows.withColumn("segment", F.get("parts", F.lit(level - 1))).withColumn(
-                "node", F.struct("host", "template"))
-            branches = (rows.groupBy("node", "segment").agg(F.count("*").alias("paths")).groupBy("node")
-                        .agg(F.count("segment").alias("branches"), F.sum("paths").alias("paths")))
-            rows = spread_join(rows.drop("paths"), branches, "node", F.col("path")).withColumn(
-                "template", F.concat("template", F.when(F.col("segment").isNull(), "").otherwise(F.concat(
-                    F.lit("/"), F.when(F.col("branches") > MOST_BRANCHES, "*").otherwise(F.col("segment"))))))
-            rows = rows.drop("segment", "node", "branches")
-        rows = saved(rows)
-        # A path that is alone below its beginning has no more branches to compare.
-        rest = F.slice("parts", level + 1, F.greatest(F.size("parts") - level, F.lit(0)))
-        over = (F.size("parts") <= level) | (F.col("paths") == 1)
-        done.append(rows.where(over).withColumn("template", F.concat(
-            "template", F.when(F.size(rest) > 0, "/").otherwise(""), F.array_join(rest, "/"))).drop("parts", "paths"))
-        rows = rows.where(~over)
-    return reduce(DataFrame.unionAll, done)
+    rows, done = saved(paths.withColumn("rest", parts).withColumn("template", F.lit(""))), []
+    while True:
+        steps = rows.select("host", "path", "template", "rest", F.posexplode("rest").alias("at", "segment")).select(
+            "host", "path", "at", "segment",
+            F.struct("host", "template", "at", F.md5(F.concat_ws("/", F.slice("rest", F.lit(1), F.col("at"))))).alias("node"))
+        wide = steps.select("node", "segment").distinct().groupBy("node").count().where(F.col("count") > MOST_BRANCHES)
+        first = saved(steps.join(small_or_plain(wide.select("node")), "node").groupBy("host", "path").agg(F.min("at").alias("at")))
+        ended = F.concat("template", F.lit("/"), F.array_join("rest", "/"))
+        if first.isEmpty():
+            done.append(rows.withColumn("template", F.when(F.size("rest") > 0, ended).otherwise(F.col("template"))).drop("rest"))
+            return reduce(DataFrame.unionAll, done)
+        rows = rows.join(first, ["host", "path"], "left")
+        before = F.array_join(F.array_append(F.slice("rest", F.lit(1), F.col("at")), F.lit("*")), "/")
+        rows = saved(rows.withColumn("template", F.when(F.col("at").isNull(), F.when(F.size("rest") > 0, ended).otherwise(
+            F.col("template"))).otherwise(F.concat("template", F.lit("/"), before))).withColumn(
+            "rest", F.when(F.col("at").isNotNull(), F.slice("rest", F.col("at") + 2, F.size("rest")))))
+        done.append(rows.where("at is null").drop("rest", "at"))
+        rows = rows.where("at is not null").drop("at")
 
 
 def template_verdicts(labelled: DataFrame) -> DataFrame:

@@ -72,3 +72,11 @@ def test_documents_are_written_to_their_new_shards(spark, scratch_dir):
 
 def test_empty_table(spark):
     assert reshard(spark.createDataFrame([], SCHEMA), 4, "file", "position", "size").count() == 0
+
+
+def test_columns_named_like_helpers(spark, scratch_dir):
+    names = ["size", "file", "position", "shard", "slot", "from", "block", "first", "bytes", "rows", "old", "one", "law", "a.b"]
+    docs = spark.range(100).selectExpr("id AS doc_id", "repeat('word ', int(id % 7)) AS text", *[f"'x' AS `{n}`" for n in names])
+    docs.repartition(20).write.parquet(f"{scratch_dir}/documents.parquet")
+    rows = reshard_documents(spark, scratch_dir).collect()
+    assert sorted(r["doc_id"] for r in rows) == list(range(100)) and {r["size"] for r in rows} == {1 + 5 * n for n in range(7)}

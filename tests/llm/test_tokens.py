@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 
 from salesweek.llm.packing import pack, piece_cuts, plan_sequences
 from salesweek.llm.section_tokens import count_section_tokens
+from salesweek.llm.tokens import default_ranks, load_encoding, token_ids
 
 TEXTS = [None, "", "one", "Ein Satz über Äpfel.\n\nNoch einer  mit   Lücken \n", "<|endoftext|> stays text", "two  <|endoftext|>\n\n<|endoftext|><|endoftext|", "日本語\n😀 ok",
          "word " * 9000, *[f"line {n}\n" * n for n in range(200)], *["same text"] * 50]
@@ -93,3 +94,11 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert pack(empty).count() == 0
     assert count_section_tokens(empty).count() == 0
+
+
+@pytest.mark.parametrize("text", [f"a{space * count}b<|endoftext|>" for space in " \t\n" for count in (10, 1_000_000, 3_000_000)] + [" \n" * 600_000],
+                         ids=lambda text: f"{text[1]!r} {len(text)}")
+def test_long_white_space(text):
+    ranks = load_encoding(default_ranks())
+    for special in (True, False):
+        assert token_ids(ranks, text, special).tolist() == encoder(special_as_text=not special)(text)

@@ -1,5 +1,8 @@
 """Rules on odd URLs, and templates that learn from the pages that rules decide."""
 
+import random
+from collections import defaultdict
+
 from salesweek.llm.url_filter import Rule, judge_urls
 
 RULES = (Rule("net/", "block"), Rule("ok.net/en/", "allow"), Rule("shop.com/ads/", "block"), Rule("shop.com/help/", "allow"))
@@ -70,3 +73,32 @@ def test_branches_far_below_the_root_are_judged_apart(spark):
 
 def test_empty_table(spark):
     assert judge(spark, []) == {}
+
+
+def test_same_templates_as_a_plain_tree(spark):
+    rng = random.Random(4)
+    paths = {"/".join(["", *(f"{rng.choice('abcdefgh')}{chr(97 + rng.randrange(26)) * rng.randrange(2)}" for _ in range(rng.randint(0, 4)))])
+             for _ in range(3_000)}
+
+    def templates(group, start):
+        """``group``: path to its remaining segments."""
+        wide = len({rest[0] for rest in group.values() if rest}) > 20
+        below = defaultdict(dict)
+        for path, rest in group.items():
+            if rest:
+                below["*" if wide else rest[0]][path] = rest[1:]
+            else:
+                yield path, start
+        for segment, part in below.items():
+            yield from templates(part, f"{start}/{segment}")
+
+    expected = dict(templates({p: p.removeprefix("/").split("/") for p in paths}, ""))
+    urls = [f"http://x.com{p}" for p in paths]
+    assert {r["path"]: r["template"] for r in judge(spark, urls).values()} == expected
+    assert any("*" in t for t in expected.values())
+
+
+def test_long_shared_paths_take_no_more_rounds(spark):
+    trap = "http://trap.com" + "/again" * 1_000
+    found = judge(spark, [trap + end for end in ("/a", "/b", "/c", "")] + [f"{trap}/{chr(97 + n)}{chr(97 + m)}/x" for n in range(5) for m in range(6)])
+    assert {r["template"] for r in found.values()} == {"/again" * 1_000 + "/*/x", "/again" * 1_000 + "/*", "/again" * 1_000}
