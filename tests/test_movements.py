@@ -1,14 +1,19 @@
 """Returns, stock-outs, product ranges and repaired ids against SQL or a plain scan."""
 
-from collections import defaultdict
+import math
+from collections import Counter, defaultdict
+from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from salesweek.functions.measures import units
+from salesweek.operators.levels import level_runs
 from salesweek.operators.repair import repaired_sales
 from salesweek.plans.ledger import current_rows
 from salesweek.reports import movements
+from salesweek.reports.sql import oracle
 from salesweek.sources.tables import read_tables
 from tests.compare import assert_same, duckdb_rows
 
@@ -64,3 +69,63 @@ def test_repaired_sales_keep_all_other_ids(spark, data_root):
 
     expected = [(s, n, known.get(("product", p), p), known.get(("store", x), x)) for s, n, p, x in ids(t.sales.collect())]
     assert known and ids(repaired_sales(t.sales, repairs).collect()) == sorted(expected, key=str)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_products_sold_together(spark, data_root, scale):
+    folder = str(data_root / scale)
+    rows = duckdb_rows(folder, oracle("""select distinct storeId, date_trunc('week', cal_date), productId from enriched
+        where sales_units > 0 and cal_date is not null and storeId is not null and productId is not null"""))[1]
+    baskets = defaultdict(set)
+    for store, week, product in rows:
+        baskets[store, week].add(product)
+    total, size, frequent, found = len(baskets), 1, {frozenset()}, {}
+    while frequent:  # all sets of each size in every basket
+        counts = Counter(frozenset(s) for b in baskets.values() for s in combinations(sorted(b), size)
+                         if size < 2 or all(frozenset(s) - {p} in frequent for p in s))
+        frequent = {s for s, n in counts.items() if 100 * n >= total}
+        found |= {s: counts[s] for s in frequent}
+        size += 1
+    got = {tuple(r["products"]): (r["baskets"], r["lift"]) for r in movements.products_sold_together(spark, folder).collect()}
+    assert got.keys() == {tuple(sorted(s)) for s in found if len(s) > 1}
+    for products, (n, lift) in got.items():
+        assert n == found[frozenset(products)]
+        assert lift == pytest.approx(n / total / math.prod(found[frozenset([p])] / total for p in products))
+
+
+def test_levels_are_the_cheapest_of_all_cuts():
+    rng = np.random.default_rng(2)
+
+    def cuts(start, n):
+        yield from ([[(start, n)]] if n - start >= 4 else [])
+        for end in range(start + 4, n - 3):
+            yield from ([(start, end), *rest] for rest in cuts(end, n))
+
+    for values in [np.zeros(12), np.repeat([1.0, 9.0], 6), *(rng.integers(0, 4, n) + np.repeat([0, 5], [n // 2, n - n // 2]) for n in range(8, 18))]:
+        values = values.astype(float)
+        penalty = 3 * math.log(len(values)) * np.mean(np.diff(values) ** 2) / 2
+        costs = [(round(sum(((values[a:b] - values[a:b].mean()) ** 2).sum() + penalty for a, b in cut), 6), len(cut), cut)
+                 for cut in cuts(0, len(values))]
+        assert level_runs(values) == min(costs)[2]
+    assert level_runs(np.ones(3)) == [(0, 3)]
+
+
+def test_levels_cover_every_week(spark, data_root):
+    folder = str(data_root / "odd")
+    exact = duckdb_rows(folder, oracle(r"""
+        select division, gender, category, min(week)::date, max(week)::date, sum(net)::double from (
+            select nullif(upper(trim(regexp_replace(division, '^\s+|\s+$', '', 'g'))), '') as division,
+                   nullif(upper(regexp_replace(gender, '^\s+|\s+$', '', 'g')), '') as gender,
+                   nullif(upper(regexp_replace(category, '^\s+|\s+$', '', 'g')), '') as category,
+                   date_trunc('week', cal_date) as week, coalesce(net_sales, 0) as net
+            from enriched where cal_date is not null) group by all"""))[1]
+    groups = defaultdict(list)
+    for r in movements.sales_level_shifts(spark, folder).collect():
+        groups[r["division"], r["gender"], r["category"]].append(r)
+    assert len(groups) == len(exact)
+    for *group, first, last, net in exact:
+        runs = sorted(groups[tuple(group)], key=lambda r: r["segment"])
+        assert [r["segment"] for r in runs] == list(range(1, len(runs) + 1))
+        assert (runs[0]["first_week"], runs[-1]["last_week"]) == (first, last)
+        assert sum(r["weeks"] for r in runs) == (last - first).days // 7 + 1
+        assert sum(r["weeks"] * r["mean_net"] for r in runs) == pytest.approx(net, abs=0.01)
