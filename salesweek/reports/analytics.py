@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesweek.operators import analytics as an
 from salesweek.operators import weekly as wk
+from salesweek.operators.comparable import like_for_like_growth as like_for_like
 from salesweek.operators.enrich import join_product
 from salesweek.reports.common import enriched_and_calendar, load
 from salesweek.reports.sql import oracle
@@ -314,3 +315,26 @@ select division, year, ((month + 2) // 3)::integer as quarter, weeknumberofseaso
 from enriched where year is not null group by all
 """)
 
+
+
+def like_for_like_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly growth on last year per country, from stores that sold in every month of both years."""
+    tables = load(spark, folder)
+    enriched, _ = enriched_and_calendar(spark, folder, extra_calendar=("month",), product_columns=(), store_columns=())
+    return like_for_like(enriched.where(F.col("year").isNotNull()), tables.store)
+
+
+LIKE_FOR_LIKE_GROWTH_SQL = oracle(r"""
+select nullif(upper(regexp_replace(a.country, '^\s+|\s+$', '', 'g')), '') as country, a.year, a.month, count(*) as stores,
+       sum(a.net)::decimal(28,2) as net_sales, sum(b.net)::decimal(28,2) as prior_net,
+       case when sum(b.net) != 0 then (sum(a.net) - sum(b.net))::double / sum(b.net)::double end as growth
+from store_months a join store_months b on a.storeid = b.storeid and a.month = b.month and a.year = b.year + 1
+where (a.storeid, a.year) in (select (storeid, year) from whole_years) and (b.storeid, b.year) in (select (storeid, year) from whole_years)
+group by all
+""", """
+store_months as (
+    select s.storeid, s.country, year, month, coalesce(sum(net_sales), 0) as net
+    from enriched e join store_dim s on e.storeId = s.storeid where year is not null group by all
+),
+whole_years as (select storeid, year from store_months group by all having count(*) = 12)
+""")

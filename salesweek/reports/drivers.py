@@ -1,4 +1,4 @@
-"""Reports on what moves sales: price, volume and range, and stores that sell alike."""
+"""Reports on what moves sales: price, discounts, volume and range, and stores that sell alike."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesweek.operators import drivers
+from salesweek.operators.discounts import discount_cost as cost_of_discounts
 from salesweek.operators.segments import SEGMENTS, segment_stores
 from salesweek.reports.common import enriched_and_calendar, load
 from salesweek.reports.sql import oracle
@@ -84,6 +85,29 @@ compared as (
 """)
 
 
+def discount_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """What discounts cost each week in each product group, against every product's usual price."""
+    return cost_of_discounts(_dated(spark, folder), load(spark, folder).product)
+
+
+DISCOUNT_COST_SQL = oracle("""
+select division, gender, category, year, week, sum(usual * sales_units)::decimal(28,2) as full_value,
+       sum(net_sales)::decimal(28,2) as net_sales,
+       coalesce(sum(usual * sales_units - net_sales) filter (where net_sales < usual * sales_units), 0)::decimal(28,2) as discount,
+       coalesce(sum(sales_units) filter (where net_sales < usual * sales_units), 0)::bigint as discounted_units
+from priced join usual_prices using (productId, year) group by all
+""", """
+priced as (
+    select *, (((2 * (net_sales * 100)::hugeint + sales_units) // (2 * sales_units))::decimal(18,2) / 100)::decimal(18,2) as price
+    from enriched where year is not null and productId is not null and sales_units > 0 and net_sales >= 0
+),
+usual_prices as (
+    select productId, year, price as usual from (select productId, year, price, count(*) as lines from priced where price > 0 group by all)
+    qualify row_number() over (partition by productId, year order by lines desc, price desc) = 1
+)
+""")
+
+
 def store_segments(spark: SparkSession, folder: str, segments: int = SEGMENTS) -> DataFrame:
     """Stores grouped by the categories they sell, with their distance to the group's mean."""
     return segment_stores(load(spark, folder), segments)

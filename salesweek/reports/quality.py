@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesweek.operators import quality as q
+from salesweek.operators.cleaning import clean_products as cleaned
 from salesweek.reports.common import enriched_and_calendar, load
 from salesweek.reports.sql import oracle
 
@@ -155,3 +156,48 @@ from (
           from enriched where cal_date is not null)
     group by year, week)
 """)
+
+
+def clean_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The product table with clean attributes, and what was repaired in each row."""
+    return cleaned(load(spark, folder).product)
+
+
+CLEAN_PRODUCTS_SQL = oracle(r"""
+select m.productid, m.division, m.gender, coalesce(correct, m.category) as category,
+       list_filter([case when format then 'format' end, case when moved then 'gender' end,
+                    case when correct is not null then 'spelling' end], lambda x: x is not null) as repairs
+from moved m left join (
+    select a.category, min(b.category) as correct
+    from counted a join counted b on b.products >= 20 * a.products and a.category != b.category and (
+        list_has_any(a.shorter, b.shorter) and length(a.category) = length(b.category)
+            and len(list_filter(range(1, length(a.category) + 1), lambda i: a.category[i] != b.category[i])) = 1
+        or list_contains(a.shorter, b.category) or list_contains(b.shorter, a.category))
+    group by all having count(*) = 1
+) using (category)
+""", r"""
+formatted as (
+    select productid, nullif(upper(regexp_replace(division, '^\s+|\s+$', '', 'g')), '') as division,
+           nullif(upper(regexp_replace(gender, '^\s+|\s+$', '', 'g')), '') as gender,
+           nullif(upper(regexp_replace(category, '^\s+|\s+$', '', 'g')), '') as category,
+           (p.division, p.gender, p.category) as delivered
+    from product_dim p
+),
+marked as (
+    select *, delivered is distinct from (division, gender, category) as format,
+           coalesce(gender is null and contains(category, '_') and split_part(category, '_', 1) in (
+               select gender from formatted where gender is not null), false) as moved
+    from formatted
+),
+moved as (
+    select productid, division, format, moved, case when moved then split_part(category, '_', 1) else gender end as gender,
+           case when moved then nullif(regexp_replace(substr(category, strpos(category, '_') + 1), '^\s+|\s+$', '', 'g'), '')
+                else category end as category
+    from marked
+),
+counted as (
+    select category, count(*) as products,
+           list_transform(range(1, length(category) + 1), lambda i: category[:i - 1] || category[i + 1:]) as shorter
+    from moved where category is not null group by all
+)
+""")
