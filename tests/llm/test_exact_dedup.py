@@ -4,7 +4,8 @@ import hashlib
 import re
 from collections import defaultdict
 
-from salesweek.llm.exact_dedup import drop_copies, label_copies
+from salesweek.llm import exact_dedup
+from salesweek.llm.exact_dedup import drop_copies, find_suspects, label_copies
 
 SCHEMA = "doc_id long, text string, digest string"
 ROWS = [(5, "a  b", "x"), (3, "a\t\nb", None), (9, "a b", "y"), (4, " a b", "x"), (1, None, "x"), (2, "", None),
@@ -40,3 +41,14 @@ def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert label_copies(empty).count() == 0
     assert drop_copies(empty).count() == 0
+
+
+def test_filters_stay_useful_beyond_one_range(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "MOST_BITS", 1 << 15)
+    docs = spark.range(5_000).selectExpr("id AS doc_id", "concat('text ', if(id < 4000, id, id % 500)) AS text")
+    assert len(exact_dedup.digest_ranges(5_000)) == 5
+    suspects = find_suspects(docs, "doc_id", "text").where("suspect").count()
+    # 500 texts occur three times; few of the other 3,500 share a slot by chance.
+    assert 1_500 <= suspects < 1_500 + 3_500 * 0.06
+    assert label_copies(docs).where("kept").count() == drop_copies(docs).count() == 4_000
+    assert label_copies(docs).where("group_size = 3").count() == 1_500
