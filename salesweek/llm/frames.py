@@ -17,11 +17,12 @@ _SQL_TYPES = {pa.int64(): "bigint", pa.int32(): "int", pa.float64(): "double",
 
 
 def map_batches(rows: DataFrame, build: Callable[[], Callable[[dict[str, list]], Mapping[str, Sequence]]],
-                schema: pa.Schema, most: int | None = None) -> DataFrame:
+                schema: pa.Schema, most: int | None = None, at_end: bool = False) -> DataFrame:
     """Turn Arrow batches of ``rows``, cut into pieces of ``most`` rows if given, into rows of ``schema``.
 
     ``build`` runs once per task and returns the function from a batch's columns to new columns,
-    so models and vocabularies are loaded once and counters can run over a whole partition.
+    so models and vocabularies are loaded once and counters can run over a whole partition. With
+    ``at_end`` the function is called once more with no columns, to return what it has held back.
     """
 
     def run(batches):
@@ -30,6 +31,8 @@ def map_batches(rows: DataFrame, build: Callable[[], Callable[[dict[str, list]],
             for at in range(0, batch.num_rows, most or max(1, batch.num_rows)):
                 piece = batch.slice(at, most)
                 yield pa.RecordBatch.from_pydict(dict(work(piece.to_pydict())), schema=schema)
+        if at_end:
+            yield pa.RecordBatch.from_pydict(dict(work({})), schema=schema)
 
     return rows.mapInArrow(run, ", ".join(f"`{f.name}` {_SQL_TYPES[f.type]}" for f in schema))
 

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 from tokenizers import Tokenizer
 
-from salesweek.llm.packing import pack, piece_cuts, plan_sequences
+from salesweek.llm.packing import fill_sequences, pack, piece_cuts, plan_sequences
 from salesweek.llm.section_tokens import count_section_tokens
 from salesweek.llm.tokens import default_ranks, load_encoding, token_ids
 
@@ -59,6 +59,19 @@ def test_cuts_add_up_and_waste_little():
     assert sum(2048 / (2048 // p) - p for c in cuts for p in c) / len(cuts) < 3
 
 
+def test_tasks_fill_their_own_sequences(spark):
+    docs = spark.range(0, 3_000, 1, 2).selectExpr("id AS doc_id", "repeat('word ', int(id % 700)) AS text")
+    rows = fill_sequences(docs, "doc_id", "text", 2048, 1, default_ranks()).drop("ids").collect()
+    filled, left = defaultdict(list), defaultdict(int)
+    for r in rows:
+        if r["sequence"] is None:
+            left[r["task"], r["kind"]] += 1
+        else:
+            filled[r["task"], r["sequence"]].append(r)
+    assert all(len(pieces) == pieces[0]["kind"] for pieces in filled.values())
+    assert all(count < kind for (_, kind), count in left.items())
+
+
 def test_left_over_pieces_share_sequences():
     full, rest = plan_sequences({1: 2, 2: 5, 4: 3, 2048: 7}, 2048)
     assert full == [(1, 2, 0), (2, 4, 2), (4, 0, 4), (2048, 0, 4)]
