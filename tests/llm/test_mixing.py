@@ -46,6 +46,26 @@ def test_words_taken_meet_the_targets(spark):
     assert [r["finish"] for r in plan] == sorted(r["finish"] for r in plan)
 
 
+def test_a_queue_served_one_by_one_gives_the_same(spark):
+    plan = [r for r in schedule(spark.createDataFrame(rows(SIZES), SCHEMA)).collect() if r["source_size"]]
+    ends, passed = [], Counter()
+    for _ in range(3):
+        for row in sorted(plan, key=lambda r: (r["place"], r["doc_id"])):
+            passed[row["source"]] += row["size"]
+            ends.append((passed[row["source"]] / row["target"], row["doc_id"], row["size"]))
+    served, left = Counter(), sum(size for _, size in SIZES)
+    for finish, doc_id, size in sorted(ends):
+        if finish > 1 + 1e-9:
+            break
+        served[doc_id] += size
+        left -= size
+    # What is left of the budget goes to the one document that each source is being served.
+    rest = [(r["source"], r["taken"] - served[r["doc_id"]], r["size"]) for r in plan if r["taken"] != served[r["doc_id"]]]
+    assert all(0 < more <= size for _, more, size in rest)
+    assert len({source for source, *_ in rest}) == len(rest)
+    assert abs(sum(more for _, more, _ in rest) - left) <= 3
+
+
 def test_reruns_agree_whatever_the_partitions(spark):
     docs = spark.createDataFrame(rows(SIZES), SCHEMA)
     plans = [sorted(map(tuple, schedule(d).select("doc_id", "taken").collect())) for d in (docs, docs.repartition(5))]

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import product
 from pathlib import Path
 
 from salesweek.llm.queries import reshard_documents
@@ -23,6 +24,19 @@ def test_flow_moves_only_what_does_not_fit():
     assert sum(v for (_, new), v in flow.items() if new == 2) == 6
 
 
+def test_flow_equals_the_cheapest_of_all():
+    rng = random.Random(3)
+    for _ in range(20):
+        sizes = [rng.randrange(5) for _ in range(3)]
+        room = -(-sum(sizes) // 3)
+        ways = [[(a, b, size - a - b) for a in range(size + 1) for b in range(size + 1 - a)] for size in sizes]
+        least = min(sum(sizes) - sum(way[n] for n, way in enumerate(flow))
+                    for flow in product(*ways) if max(map(sum, zip(*flow))) <= room)
+        found = least_moves(dict(enumerate(sizes)), {n: n for n in range(3)}, [room] * 3)
+        assert sum(found.values()) == sum(sizes)
+        assert sum(sent for (old, new), sent in found.items() if old != new) == least
+
+
 def test_near_equal_bytes_and_few_moves(spark):
     rows = shards([900, 300, 600, 10])
     placed = reshard(spark.createDataFrame(rows, SCHEMA), 6, "file", "position", "size").collect()

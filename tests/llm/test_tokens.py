@@ -96,6 +96,21 @@ def test_section_counts_add_up_to_the_whole_text(spark, encode):
         assert [r["field"] for r in rows[:3]] == ["length", "length", "text"]
 
 
+def test_section_counts_equal_a_walk_over_the_tokens(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    texts = [t for t in TEXTS if t and len(t) < 1_000] + ["\n\n a\n  \n\nb\n", "é\n\n\n😀😀\n日本\n"]
+    docs = spark.createDataFrame([(n, t, None) for n, t in enumerate(texts)], SCHEMA)
+    found = {(r["doc_id"], r["section"]): r["tokens"] for r in count_section_tokens(docs).collect()}
+    for n, text in enumerate(texts):
+        data, at, lines = text.encode(), 0, defaultdict(int)
+        for token in tokenizer.encode(text, add_special_tokens=False).tokens:
+            lines[data[:at].decode(errors="ignore").count("\n")] += 1
+            at += len(token)  # the vocabulary writes each byte as one character
+        assert at == len(data)
+        assert [found[n, line] for line in range(text.count("\n") + 1)] == [lines[line] for line in range(text.count("\n") + 1)]
+
+
 def test_a_crossing_token_belongs_to_its_first_character(spark, encode):
     text = "a\n\n"  # two line feeds at the end are one token
     assert len(encode(text)) == 2
