@@ -127,7 +127,8 @@ def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     remaining columns stays, so columns must be of types that Spark can sort.
 
     Repeated digests are found first, without the texts. Whole rows then meet one filter of those
-    digests alone, so that hardly any but true copies shuffle with their texts.
+    digests alone, so that hardly any but true copies shuffle with their texts. With more than
+    ``MOST_BITS / BITS_PER_ROW`` repeated texts that filter fills up and more rows shuffle, with the same result.
     """
     repeated = saved(find_suspects(docs, doc_id, text).where("suspect").groupBy("text_sha256").count().where("count > 1"))
     bits = filter_bits(repeated.count())
