@@ -1,12 +1,15 @@
 """Segments of stores that sell alike.
 
-A store's profile is the share of its net sales in each category, kept as rows, so that neither
-stores nor categories have to fit into one task. Segments are found by k-means: every store joins
+A store's profile is the share of its net sales in each category. Segments are found by k-means: every store joins
 the nearest centre, and centres move to the mean of their stores, until no store moves.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
+from pyspark.ml.feature import StringIndexer
+from pyspark.mllib.clustering import KMeans, KMeansModel
+from pyspark.mllib.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ from salesweek.sources.tables import SalesTables
 SEGMENTS = 5
 #: A store only moves to a centre nearer by more than this squared distance, so that ties end.
 _NEARER = 1e-13
+#: Passes of k-means over the vectors at most; what still moves then is left to the passes with exact means.
+_PASSES = 2000
 
 
 def store_profiles(tables: SalesTables) -> DataFrame:
@@ -62,20 +67,55 @@ def _squares(profiles: DataFrame, assigned: DataFrame, sizes: dict[int, int]) ->
         F.array(*squares).alias("squares"))
 
 
+def _settled(profiles: DataFrame, seeds: list[str]) -> DataFrame:
+    """``storeid``, ``segment`` and ``distance`` after k-means from the profiles of ``seeds``.
+
+    Spark's k-means keeps the profiles in memory as vectors, so a pass over them is one short job.
+    Only the centres, with a number for each category, pass through the driver.
+    """
+    places = StringIndexer(inputCol="category", outputCol="place").fit(profiles)
+    width = len(places.labels)
+    shares = F.map_from_entries(F.collect_list(F.struct(F.col("place").cast("int"), "share")))
+    stores = places.transform(profiles).groupBy("storeid").agg(shares.alias("shares"))
+    vectors = stores.rdd.map(lambda r: (r["storeid"], Vectors.sparse(width, r["shares"]))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        first = vectors.filter(lambda r: r[0] in seeds).collectAsMap()
+        model = KMeans.train(vectors.values(), len(seeds), maxIterations=_PASSES, epsilon=1e-12,
+                             initialModel=KMeansModel([first[s] for s in seeds]))
+
+        def nearest(row: tuple) -> tuple:
+            segment = int(model.predict(row[1]))
+            return row[0], segment, float(row[1].squared_distance(model.centers[segment])) ** 0.5
+
+        return profiles.sparkSession.createDataFrame(
+            vectors.map(nearest), "storeid string, segment int, distance double").checkpoint()
+    finally:
+        vectors.unpersist()
+
+
+def _sizes(assigned: DataFrame) -> dict[int, int]:
+    return {r["segment"]: r["count"] for r in assigned.groupBy("segment").count().orderBy("segment").collect()}
+
+
 def segment_stores(tables: SalesTables, segments: int = SEGMENTS) -> DataFrame:
     """``storeid``, ``segment`` (from 1), ``distance`` to the segment's centre, and ``net_sales``.
 
     There are fewer segments only if fewer profiles differ, and none is empty. No store is nearer
-    to another segment's centre than to its own.
+    to another segment's centre than to its own: after k-means has settled, further passes compare
+    every store with the exact means until none moves.
     """
     shared_dir(tables.sales.sparkSession)
     profiles = store_profiles(tables).checkpoint()
     seeds = _first_segments(profiles, segments)
     if not seeds:
         return profiles.select("storeid", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"), "net_sales")
-    assigned = profiles.sparkSession.createDataFrame(list(zip(seeds, range(len(seeds)))), "storeid string, segment int")
-    sizes = dict.fromkeys(range(len(seeds)), 1)
+    assigned = _settled(profiles, seeds)
     while True:
+        sizes = _sizes(assigned)
+        empty = [n for n in range(len(seeds)) if n not in sizes]
+        if empty:
+            assigned = _refilled(assigned, empty)
+            sizes = _sizes(assigned)
         found = _squares(profiles, assigned, sizes).join(assigned.select("storeid", "segment"), "storeid", "left")
         least, own = F.array_min("squares"), F.get("squares", F.col("segment"))
         stays = F.coalesce(own <= least + _NEARER, F.lit(False))
@@ -83,15 +123,8 @@ def segment_stores(tables: SalesTables, segments: int = SEGMENTS) -> DataFrame:
         assigned = found.select(
             "storeid", "net_sales", (~stays).alias("moves"), F.when(stays, F.col("segment")).otherwise(nearest).alias("segment"),
             F.sqrt(F.when(stays, own).otherwise(least)).alias("distance")).checkpoint()
-        counts = {r["segment"]: r for r in assigned.groupBy("segment").agg(
-            F.count("*").alias("stores"), F.max("moves").alias("moves")).collect()}
-        if not any(r["moves"] for r in counts.values()):
+        if assigned.where("moves").isEmpty():
             return assigned.select("storeid", (F.col("segment") + 1).alias("segment"), "distance", "net_sales")
-        empty = [n for n in sizes if n not in counts]
-        if empty:
-            assigned = _refilled(assigned, empty)
-            counts = {r["segment"]: r for r in assigned.groupBy("segment").agg(F.count("*").alias("stores")).collect()}
-        sizes = {n: counts[n]["stores"] for n in sizes}
 
 
 def _refilled(assigned: DataFrame, empty: list[int]) -> DataFrame:
