@@ -187,6 +187,18 @@ def test_returns_and_repeats_all_count(spark):
     assert row["weekly_sales"] == Decimal("16.00") and row["weekly_units"] == 3
 
 
+def test_documents_with_long_keys_are_written_by_key(spark, scratch_dir):
+    products = [("p1", "A", "B", "GOLF " * 60), ("p2", "A", "B", "GOLF " * 61)]
+    documents = build_documents(tables(spark, [(p, "1.00", "1", "9001", dt.date(2018, 1, 10), p) for p in ("p1", "p2")],
+                                       products=products))
+    path = os.path.join(scratch_dir, "long_keys")
+    write_json_by_key(documents, "uniqueKey", path)
+    assert len([d for d in os.listdir(path) if d.startswith("folder_key=")]) == 2
+    back = read_json_by_key(spark, path, DOCUMENT_SCHEMA)
+    assert back.where("uniqueKey = folder_key").count() == 2
+    assert sorted(map(repr, back.drop("folder_key").collect())) == sorted(map(repr, documents.collect()))
+
+
 def test_per_key_folders_and_existing_output(spark, scratch_dir):
     products = [("p1", "A", "B", "C"), ("p2", "D", "E", "F"), ("p3", "G", "H", "I")]
     t = tables(spark, [(str(i), "1.00", "1", "9001", dt.date(2018, 1, 10), f"p{i}")
