@@ -1,7 +1,6 @@
 """Data-quality checks of the raw sales feed and the dimensions.
 
-All checks aggregate before they shuffle: repeated rows are counted by a
-group-by on the whole row (pre-aggregated on the map side), orphans by
+Repeated rows are counted after one shuffle by sale id, orphans by
 joins against the dimensions, never-sold products by
 an anti join against the distinct product codes of the fact.
 """
@@ -54,24 +53,22 @@ def stores_without_sales(tables: SalesTables) -> DataFrame:
 def duplicate_sales(sales: DataFrame) -> DataFrame:
     """Sale ids delivered on more than one row.
 
-    Identical rows are first collapsed with their count, so exact re-sends
-    cost one row each in the shuffle by ``saleId``.  ``same_content`` is true
-    when the rows differ at most in ``loadTs``.
+    Rows are shuffled once, by ``saleId``; all counts follow from that.
+    ``same_content`` is true when the rows differ at most in ``loadTs``.
     """
-    content = [c for c in SALES_COLUMNS if c != "loadTs"]
-    rows = sales.groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    content = F.struct(*[c for c in SALES_COLUMNS if c != "loadTs"])
+    rows = sales.repartition("saleId").groupBy(*SALES_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     per_id = rows.groupBy("saleId").agg(
         F.sum("n").alias("copies"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.count_distinct("loadTs").alias("loads"),
         F.min("loadTs").alias("first_load"),
         F.max("loadTs").alias("last_load"),
-        F.count_distinct(F.struct(*content)).alias("contents"))
+        F.min(content).eqNullSafe(F.max(content)).alias("same_content"))
     return (per_id.where(F.col("copies") > 1)
             .select("saleId", "copies",
                     (F.col("copies") - F.col("distinct_rows")).alias("exact_copies"),
-                    "loads", "first_load", "last_load",
-                    (F.col("contents") == 1).alias("same_content")))
+                    "loads", "first_load", "last_load", "same_content"))
 
 
 def delay_bucket(days) -> F.Column:

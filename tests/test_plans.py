@@ -3,7 +3,7 @@ shuffles, dimensions broadcast, top-k limited before the shuffle."""
 
 import re
 
-from salesweek.reports import analytics, documents, weekly
+from salesweek.reports import analytics, documents, quality, weekly
 
 
 def _plan(df) -> str:
@@ -55,3 +55,8 @@ def test_documents_plan_has_no_python_and_no_grid_join(spark, sf0001):
     assert "Python" not in plan and "ExistingRDD" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_duplicate_sales_shuffle_once(spark, sf0001):
+    plan = _plan(quality.duplicate_sales(spark, sf0001)).split("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning") == 1 and "Expand" not in plan
