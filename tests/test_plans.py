@@ -3,7 +3,10 @@ shuffles, dimensions broadcast, top-k limited before the shuffle."""
 
 import re
 
+from salesweek.plans.ledger import merge_delivery
 from salesweek.reports import analytics, documents, quality, weekly
+from salesweek.sources import runs
+from salesweek.sources.tables import read_tables
 
 
 def _plan(df) -> str:
@@ -60,3 +63,10 @@ def test_documents_plan_has_no_python_and_no_grid_join(spark, sf0001):
 def test_duplicate_sales_shuffle_once(spark, sf0001):
     plan = _plan(quality.duplicate_sales(spark, sf0001)).split("== Initial Plan ==")[0]
     assert plan.count("Exchange hashpartitioning") == 1 and "Expand" not in plan
+
+
+def test_a_delivery_shuffles_once_into_the_ledger(spark, sf0001, scratch_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(runs, "write_bucketed", lambda rows, path, key, buckets: plans.append(_plan(rows.repartition(buckets, *key))))
+    merge_delivery(read_tables(spark, sf0001).sales, f"{scratch_dir}/ledger", commit=False)
+    assert [p.split("== Initial Plan ==")[0].count("Exchange hashpartitioning") for p in plans] == [1]
