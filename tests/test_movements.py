@@ -1,5 +1,6 @@
 """Returns, stock-outs, product ranges and repaired ids against SQL or a plain scan."""
 
+import datetime as dt
 import math
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesweek.functions.measures import units
+from salesweek.operators.baskets import sold_together
 from salesweek.operators.levels import level_runs
 from salesweek.operators.repair import repaired_sales
 from salesweek.plans.ledger import current_rows
@@ -129,3 +131,14 @@ def test_levels_cover_every_week(spark, data_root):
         assert (runs[0]["first_week"], runs[-1]["last_week"]) == (first, last)
         assert sum(r["weeks"] for r in runs) == (last - first).days // 7 + 1
         assert sum(r["weeks"] * r["mean_net"] for r in runs) == pytest.approx(net, abs=0.01)
+
+
+def test_products_sold_together_in_a_large_basket(spark):
+    """One store sells a whole grid of products, others a row or a column each: each product sells often, no pair does."""
+    n = 40
+    cells = [(i, j) for i in range(n) for j in range(n)]
+    lines = [(f"p{i}-{j}", store, dt.date(2020, 1, 6), 1) for i, j in cells for store in ("all", f"row{i}", f"column{j}")]
+    lines += [(p, store, dt.date(2020, 1, 6), 1) for p in ("a", "b") for store in ("all", "row1", "row2")]
+    dated = spark.createDataFrame(lines, "productId string, storeId string, cal_date date, sales_units int")
+    (row,) = sold_together(dated, 3 / (2 * n + 1)).collect()
+    assert (row["products"], row["baskets"]) == (["a", "b"], 3) and math.isclose(row["lift"], (2 * n + 1) / 3)
